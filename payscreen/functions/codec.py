@@ -33,52 +33,63 @@ def _with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Parse JSON text against ``schema``.
-
-    Returns the parsed struct (all fields null for malformed input) and a
-    boolean column that is true when the text is a JSON object. Keys match
-    case-sensitively, unknown keys are ignored, and a JSON number in a string
-    field keeps its literal text.
+def _parse_once(raw: DataFrame, keep: tuple[str, ...], schema: T.StructType, text: Column, with_text: bool = False) -> DataFrame:
+    """Parse ``text`` once per row into top-level columns.
+
+    The struct is expanded through a generator over a one-element array. A
+    plain ``from_json(...).field`` projection would be rewritten by the
+    optimizer into one pruned parse per field read, and filters on decoded
+    fields would be pushed below repartitions; the generator keeps it to one
+    parse per message, wherever it runs.
     """
     parsed = F.from_json(
         text,
         _with_corrupt_field(schema),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
     )
+    cols = [F.col(c) for c in keep]
+    if with_text:
+        cols.append(text.alias("_text"))
+    null_row = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in _with_corrupt_field(schema).fields])
+    return raw.select(*cols, F.inline(F.array(F.coalesce(parsed, null_row))))
+
+
+def _is_object(schema: T.StructType) -> Column:
+    """True when the parsed text was a JSON object, from the parse result.
+
+    Rows with a field or without a parse failure are objects. Only rows with
+    no field and a failure need a second look, to tell an object whose values
+    failed to convert from text that is not an object at all.
+    """
     any_field = F.lit(False)
     for name in schema.fieldNames():
-        any_field = any_field | parsed[name].isNotNull()
-    # Only rows with no field and a parse failure need the second look, to
-    # tell an object whose values failed to convert from text that is not an
-    # object at all (plain text, truncated JSON, null, arrays).
-    is_object = (
-        F.when(parsed.isNull(), F.lit(False))
+        any_field = any_field | F.col(name).isNotNull()
+    return (
+        F.when(F.col("_text").isNull(), F.lit(False))
         .when(any_field, F.lit(True))
-        .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
+        .when(F.col(_CORRUPT).isNull() & (F.trim(F.col("_text")) != F.lit("")), F.lit(True))
+        .otherwise(F.json_object_keys(F.col("_text")).isNotNull())
     )
-    return parsed, is_object
 
 
 def decode_transactions(raw: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "broker_time")) -> DataFrame:
     """Typed payments from raw transaction messages, one row per message.
 
     ``raw`` has a binary ``value`` column (a topic message). The result holds
-    the ``keep`` columns, the seven payment fields and ``event_time``.
+    the ``keep`` columns, the seven payment fields and ``event_time``. Keys
+    match case-sensitively, unknown keys are ignored, a JSON number in a
+    string field keeps its literal text, and anything that is not a JSON
+    object gives nulls instead of failing the query.
     """
-    parsed, _ = parse_object(message_text(F.col("value")), TRANSACTION_SCHEMA)
-    cols = [F.col(c) for c in keep] + [parsed[f].alias(f) for f in TRANSACTION_FIELDS]
-    return raw.select(*cols).withColumn("event_time", parse_event_time(F.col("timestamp")))
+    flat = _parse_once(raw, keep, TRANSACTION_SCHEMA, message_text(F.col("value")))
+    return flat.select(*keep, *TRANSACTION_FIELDS).withColumn("event_time", parse_event_time(F.col("timestamp")))
 
 
 def decode_transactions_checked(raw: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """As :func:`decode_transactions`, plus ``is_object``: the payload is a JSON object."""
-    parsed, is_object = parse_object(message_text(F.col("value")), TRANSACTION_SCHEMA)
-    cols = [F.col(c) for c in keep] + [parsed[f].alias(f) for f in TRANSACTION_FIELDS]
-    return (
-        raw.select(*cols, is_object.alias("is_object"))
-        .withColumn("event_time", parse_event_time(F.col("timestamp")))
+    flat = _parse_once(raw, keep, TRANSACTION_SCHEMA, message_text(F.col("value")), with_text=True)
+    return flat.select(*keep, *TRANSACTION_FIELDS, _is_object(TRANSACTION_SCHEMA).alias("is_object")).withColumn(
+        "event_time", parse_event_time(F.col("timestamp"))
     )
 
 
@@ -98,15 +109,19 @@ def alert_time(fraud_type: Column, event_time: Column, window_start: Column) ->
 
 
 def decode_alerts(raw: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "broker_time")) -> DataFrame:
-    """Combined alert columns from raw alert messages, one row per message."""
-    parsed = F.from_json(message_text(F.col("value")), ALERT_MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    """Combined alert columns from raw alert messages, one row per message.
+
+    Malformed payloads give all fields null; ``alert_time`` is derived from
+    the type: event time for high value, the window end for windowed alerts.
+    """
+    flat = _parse_once(raw, keep, ALERT_MESSAGE_SCHEMA, message_text(F.col("value")))
     cols = [F.col(c) for c in keep]
     for name in COMBINED_ALERT_COLUMNS:
         if name in ("event_time", "window_start"):
-            cols.append(parse_event_time(parsed[name]).alias(name))
+            cols.append(parse_event_time(F.col(name)).alias(name))
         elif name != "alert_time":
-            cols.append(parsed[name].alias(name))
-    out = raw.select(*cols)
+            cols.append(F.col(name))
+    out = flat.select(*cols)
     return out.withColumn(
         "alert_time", alert_time(F.col("fraud_type"), F.col("event_time"), F.col("window_start"))
     )

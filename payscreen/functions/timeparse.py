@@ -27,7 +27,7 @@ def parse_event_time(text: Column) -> Column:
         .when(text.rlike(_OFFSET_PATTERN), text)
         .otherwise(F.concat(text, F.lit("Z")))
     )
-    return F.when(valid, F.try_to_timestamp(explicit))
+    return F.when(valid, explicit.try_cast("timestamp"))
 
 
 def with_event_time(tx, source: str = "timestamp", target: str = "event_time"):

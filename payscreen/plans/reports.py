@@ -82,7 +82,8 @@ def alert_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts the landed transactions imply against those on the alert topic."""
     use_utc(spark)
-    expected = rules.screen(tables.decoded_payment_events(spark, data_dir), tables.city_countries(spark, data_dir))
+    decoded = tables.materialize(tables.decoded_payment_events(spark, data_dir), "decoded_topic")
+    expected = rules.screen(decoded, tables.city_countries(spark, data_dir))
     delivered = tables.decoded_alert_messages(spark, data_dir).where(F.col("fraud_type").isNotNull())
     return reports.reconcile_alerts(expected, delivered)
 

@@ -58,6 +58,11 @@ def combined_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_dump_rescreen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four rules re-run in batch over the landed transaction topic."""
+    """All four rules re-run in batch over the landed transaction topic.
+
+    The messages are decoded once into a typed table, which the three rule
+    branches then read column-pruned, instead of parsing the JSON three times.
+    """
     use_utc(spark)
-    return rules.screen(tables.decoded_payment_events(spark, data_dir), tables.city_countries(spark, data_dir))
+    decoded = tables.materialize(tables.decoded_payment_events(spark, data_dir), "decoded_topic")
+    return rules.screen(decoded, tables.city_countries(spark, data_dir))

@@ -9,31 +9,61 @@ location-to-country lookup).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payscreen.functions.codec import decode_alerts, decode_transactions
 from payscreen.functions.timeparse import with_event_time
+from payscreen.session import work_path
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than cores.
+
+    A small table stored as one file with few row groups is read by few
+    tasks, and the JSON decoding that follows would run on those few cores
+    only. Large inputs already have many more splits than cores and are
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash partitioning is deterministic, so a retried task gets the same
+        # rows, without the local sort a round-robin split needs.
+        return df.repartition(cores, *[F.col(c) for c in (keys or df.columns)])
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the work folder and read it back.
+
+    Used where several branches consume one expensive derivation (decoded
+    JSON): each branch then reads only its columns from the table instead of
+    decoding the messages again, and the lineage is cut.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment history with ``event_time`` parsed from its text."""
-    return with_event_time(read_table(spark, data_dir, "payments"))
+    return with_event_time(raw_payments(spark, data_dir))
 
 
 def raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "payments")
+    return spread(read_table(spark, data_dir, "payments"), ("transaction_id", "timestamp", "amount"))
 
 
 def payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed transaction messages, raw."""
-    return read_table(spark, data_dir, "payment_events")
+    return spread(read_table(spark, data_dir, "payment_events"), ("kafka_partition", "kafka_offset"))
 
 
 def decoded_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +72,7 @@ def decoded_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "alert_messages")
+    return spread(read_table(spark, data_dir, "alert_messages"), ("kafka_partition", "kafka_offset"))
 
 
 def decoded_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
