@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from payscreen.functions.codec import encode_alerts
 from payscreen.operators import feed, rules
-from payscreen.session import use_utc
+from payscreen.session import use_utc, work_path
+from payscreen.sources.topic import Topic, read_batch, write_batch
 from payscreen.sources import tables
 
 # A fixed clock (UTC) for reproducible receipt stamps in reports.
@@ -22,11 +23,17 @@ def decode_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.decoded_alert_messages(spark, data_dir)
 
 
-def encode_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combined alerts over the history encoded as alert topic messages."""
+def encode_alert_messages(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Combined alerts over the history, published as alert topic messages.
+
+    Without a topic, a new folder of JSON lines under the checkpoint root
+    serves as the topic. The published messages are read back as (key, value).
+    """
     use_utc(spark)
     alerts = rules.screen(tables.payments(spark, data_dir), tables.city_countries(spark, data_dir))
-    return encode_alerts(alerts)
+    target = topic or Topic("jsonl", work_path(spark, "alert_topic"))
+    write_batch(encode_alerts(alerts), target)
+    return read_batch(spark, target).select(F.col("msg_key").alias("key"), "value")
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from payscreen.operators.components import shared_key_groups
 from payscreen.operators.dedup import dedup_messages
 from payscreen.functions.codec import decode_alerts
 from payscreen.operators.lookup import attach_country
-from payscreen.session import use_utc
+from payscreen.session import use_utc, work_path
 from payscreen.sources import tables
 
 from pyspark.sql import functions as F
@@ -203,11 +203,18 @@ def shared_transaction_id_groups(spark: SparkSession, data_dir: str) -> DataFram
 # Data quality
 
 
-def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction messages that cannot be screened fully, with the first failing check."""
+def payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Transaction messages that cannot be screened fully, with the first failing check.
+
+    The quarantined messages are written to their own table (by default a
+    new folder under the checkpoint root) and read back; the messages that
+    pass every check are what ``reports.split_screenable`` hands to the rules.
+    """
     use_utc(spark)
     checked = decode_transactions_checked(tables.payment_events(spark, data_dir), keep=("kafka_partition", "kafka_offset", "broker_time", "value"))
-    return reports.quarantine(checked)
+    path = quarantine_path or work_path(spark, "quarantine")
+    reports.quarantine(checked).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payscreen.operators import rules
-from payscreen.session import use_utc
+from payscreen.session import use_utc, work_path
 from payscreen.sources import tables
 
 
@@ -57,12 +57,17 @@ def combined_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.screen(tables.payments(spark, data_dir), tables.city_countries(spark, data_dir))
 
 
-def topic_dump_rescreen(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_dump_rescreen(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
     """All four rules re-run in batch over the landed transaction topic.
 
     The messages are decoded once into a typed table, which the three rule
     branches then read column-pruned, instead of parsing the JSON three times.
+    The alerts are written to a Parquet archive (by default a new folder
+    under the checkpoint root) and read back as the result.
     """
     use_utc(spark)
     decoded = tables.materialize(tables.decoded_payment_events(spark, data_dir), "decoded_topic")
-    return rules.screen(decoded, tables.city_countries(spark, data_dir))
+    alerts = rules.screen(decoded, tables.city_countries(spark, data_dir))
+    path = archive_path or work_path(spark, "rescreen_archive")
+    alerts.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

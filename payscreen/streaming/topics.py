@@ -96,3 +96,18 @@ def start_alert_reader(raw: DataFrame, path: str, checkpoint: str, trigger: dict
     nulls and never stop the stream.
     """
     return sinks.archive_stream(decoded_alert_stream(raw), path, checkpoint, trigger=trigger)
+
+
+def start_spend_scoring(raw: DataFrame, model: DataFrame, path: str, checkpoint: str, above: float = 3.0,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Score live payments against a saved per-user spend model.
+
+    ``model`` is the saved table (read with ``spark.read``); the stream-static
+    join looks each payment's user up in it, and payments more than ``above``
+    deviations over the user's usual log amount are appended to ``path``.
+    """
+    from payscreen.functions.codec import decode_transactions
+    from payscreen.operators.scoring import score_spend
+
+    scored = score_spend(decode_transactions(raw), model, above)
+    return sinks.archive_stream(scored, path, checkpoint, trigger=trigger)
