@@ -325,15 +325,18 @@ def threshold_sensitivity(
     """
     defaults = {HIGH_VALUE: 1000, HIGH_FREQUENCY: 3, LOCATION_ANOMALY: 2, COUNTRY_ANOMALY: 1}
 
-    def counts(df: DataFrame, metric: str, rule: str, thresholds) -> DataFrame:
-        wide = df.agg(*[_count_if(F.col(metric) > F.lit(t)).alias(f"t{i}") for i, t in enumerate(thresholds)])
-        rows = F.array(*[
-            F.struct(F.lit(float(t)).alias("threshold"), F.col(f"t{i}").alias("alerts")) for i, t in enumerate(thresholds)
-        ])
-        return wide.select(F.explode(rows).alias("r")).select(
-            F.lit(rule).alias("rule"), "r.threshold", "r.alerts",
-            (F.col("r.threshold") == F.lit(float(defaults[rule]))).alias("default_threshold"),
-        )
+    def counts(df: DataFrame, specs) -> DataFrame:
+        """One pass over ``df`` counting ``metric > t`` for every (metric, rule, t)."""
+        aggs, entries = [], []
+        for metric, rule, thresholds in specs:
+            for t in thresholds:
+                name = f"{rule}_{t}"
+                aggs.append(_count_if(F.col(metric) > F.lit(t)).alias(name))
+                entries.append(F.struct(
+                    F.lit(rule).alias("rule"), F.lit(float(t)).alias("threshold"), F.col(name).alias("alerts"),
+                    F.lit(t == defaults[rule]).alias("default_threshold"),
+                ))
+        return df.agg(*aggs).select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
     minute = rules.window_counts(tx, rules.DEFAULT_FREQUENCY_WINDOW)
     places = attach_country(tx, lookup).where(F.col("event_time").isNotNull()).groupBy(
@@ -343,10 +346,10 @@ def threshold_sensitivity(
         F.size(F.collect_set("country")).alias("country_count"),
     )
     return (
-        counts(tx, "amount", HIGH_VALUE, high_value_thresholds)
-        .unionByName(counts(minute, "count", HIGH_FREQUENCY, frequency_thresholds))
-        .unionByName(counts(places, "location_count", LOCATION_ANOMALY, location_thresholds))
-        .unionByName(counts(places, "country_count", COUNTRY_ANOMALY, country_thresholds))
+        counts(tx, [("amount", HIGH_VALUE, high_value_thresholds)])
+        .unionByName(counts(minute, [("count", HIGH_FREQUENCY, frequency_thresholds)]))
+        .unionByName(counts(places, [("location_count", LOCATION_ANOMALY, location_thresholds),
+                                     ("country_count", COUNTRY_ANOMALY, country_thresholds)]))
     )
 
 

@@ -34,13 +34,16 @@ def interval_coverage(
     end: Column | None,
     bucket_micros: int,
     payload: list[str],
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """For each probe, how many intervals of the same key cover its time.
 
     Every row of ``rows`` may carry a probe (time ``at``, in microseconds) and
     an interval ``[start, end)`` (microseconds, at most ``bucket_micros``
     long). The result holds one row per probe: ``keys``, ``payload`` and
-    ``coverage``, the number of intervals with ``start <= at < end``.
+    ``coverage``, the number of intervals with ``start <= at < end``; with
+    ``keep_bucket`` also ``bucket``, the probe's time bucket, so a later step
+    partitioned by key and bucket reuses this partitioning without a shuffle.
 
     Rows are partitioned by key and bucket only; an interval that crosses a
     bucket boundary is split in two, so no partition needs data from another.
@@ -83,7 +86,8 @@ def interval_coverage(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     swept = exploded.withColumn("coverage", F.sum("delta").over(w))
-    return swept.where(F.col("kind") == F.lit(1)).select(*keys, *payload, F.col("coverage").cast("long"))
+    extra = ["bucket"] if keep_bucket else []
+    return swept.where(F.col("kind") == F.lit(1)).select(*keys, *extra, *payload, F.col("coverage").cast("long"))
 
 
 def trailing_counts(
@@ -150,71 +154,66 @@ def trailing_distinct(
     )
 
 
-def session_starts_and_keys(
-    tx: DataFrame,
-    gap_micros: int = MINUTE_MICROS,
-    bucket_micros: int | None = None,
-    payload: list[str] = ("location", "amount"),
-) -> DataFrame:
-    """Assign each payment to its user's activity session.
+def burst_sessions(tx: DataFrame, gap_micros: int = MINUTE_MICROS, small_amount: float = 5.0, min_payments: int = 2,
+                   bucket_micros: int | None = None) -> DataFrame:
+    """Activity sessions of two or more payments, with their size and spend.
 
     Rows sorted by event time form one session while consecutive gaps are at
     most ``gap``. A row starts a session when no row of the same user lies in
-    ``[t - gap, t)``, found with the same bucketed sweep. The start of the
-    session of each row is the latest start at or before it: within the
-    row's bucket a running maximum finds it; when the bucket holds no start
-    before the row, it is carried from earlier buckets through a small
-    per-(user, bucket) summary. Output: user_id, event_time, ``payload``,
-    session_start.
+    ``[t - gap, t)``, found with the bucketed sweep. Within each (user,
+    bucket) partition the rows are then folded into fragments, one per
+    session start in the bucket plus one for the rows before the first start
+    (the continuation of a session from an earlier bucket). The fragment
+    aggregate needs no new shuffle, since the rows are already partitioned by
+    (user, bucket). Only the fragment table, whose size per user is bounded
+    by the time span, is carried across buckets (each continuation takes the
+    latest start before its bucket) and merged into sessions, so even an
+    unbroken session of a very busy user is summed in parallel.
     """
     bucket = bucket_micros or 10 * gap_micros
     rows = tx.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     t = F.unix_micros(F.col("event_time"))
-    payload = list(payload)
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
     probes = interval_coverage(
-        rows.withColumn("_t", t),
+        rows.withColumns({"_t": t, "_amount": amount}),
         ["user_id"],
         at=F.col("_t"),
         start=F.col("_t") + F.lit(1),
         end=F.col("_t") + F.lit(gap_micros + 1),
         bucket_micros=bucket,
-        payload=["_t", *payload],
-    )
-    flagged = probes.withColumn("_bucket", _floor_div(F.col("_t"), bucket)).withColumn(
-        "_start", F.when(F.col("coverage") == F.lit(0), F.col("_t"))
-    )
-    w_local = (
-        Window.partitionBy("user_id", "_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        payload=["_t", "location", "_amount"],
+        keep_bucket=True,
     )
+    flagged = probes.withColumn("_start", F.when(F.col("coverage") == F.lit(0), F.col("_t")))
+    w_local = Window.partitionBy("user_id", "bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = flagged.withColumn("_local", F.max("_start").over(w_local))
-    summary = flagged.groupBy("user_id", "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    w_carry = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn("_carry", F.max("_bucket_start").over(w_carry)).select("user_id", "_bucket", "_carry")
-    joined = local.join(carried, ["user_id", "_bucket"], "left")
-    return joined.select(
-        "user_id",
-        F.timestamp_micros(F.col("_t")).alias("event_time"),
-        *payload,
-        F.timestamp_micros(F.coalesce(F.col("_local"), F.col("_carry"))).alias("session_start"),
+    fragments = local.groupBy("user_id", "bucket", "_local").agg(
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.collect_set("location").alias("_places"),
+        F.count(F.when(F.col("_amount") < F.lit(small_amount), F.lit(1))).alias("_small"),
+        F.sum("_amount").alias("_sum"),
     )
-
-
-def burst_sessions(tx: DataFrame, gap_micros: int = MINUTE_MICROS, small_amount: float = 5.0, min_payments: int = 2) -> DataFrame:
-    """Activity sessions of two or more payments, with their size and spend.
-
-    The final aggregate groups by (user, session start) with a partial
-    aggregate per task, so even an unbroken session of a very busy user is
-    summed in parallel.
-    """
-    keyed = session_starts_and_keys(tx, gap_micros, payload=["location", "amount"])
-    amount = F.when(~F.isnan("amount"), F.col("amount"))
-    out = keyed.groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("payments"),
-        F.size(F.collect_set("location")).cast("long").alias("locations"),
-        F.count(F.when(amount < F.lit(small_amount), F.lit(1))).cast("long").alias("small_payments"),
-        F.sum(amount).alias("total_amount"),
+    # A continuation takes the latest start of an earlier bucket. Sessions
+    # are separated by more than ``gap``, so a user has at most one fragment
+    # per ``gap`` of time plus one per bucket: this per-user window is
+    # bounded by the time span, not by the number of payments.
+    w_carry = Window.partitionBy("user_id").orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
+    keyed = fragments.withColumn("_session", F.coalesce(F.col("_local"), F.max("_local").over(w_carry)))
+    sessions = keyed.groupBy("user_id", "_session").agg(
+        F.max("_last").alias("_end"),
+        F.sum("_n").alias("payments"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_places")))).cast("long").alias("locations"),
+        F.sum("_small").cast("long").alias("small_payments"),
+        F.sum("_sum").alias("total_amount"),
     )
-    return out.where(F.col("payments") >= F.lit(min_payments)).select(
-        "user_id", "session_start", "session_end", "payments", "locations", "small_payments", "total_amount"
+    return sessions.where(F.col("payments") >= F.lit(min_payments)).select(
+        "user_id",
+        F.timestamp_micros(F.col("_session")).alias("session_start"),
+        F.timestamp_micros(F.col("_end")).alias("session_end"),
+        F.col("payments").cast("long"),
+        "locations",
+        "small_payments",
+        "total_amount",
     )

@@ -137,3 +137,15 @@ def test_message_dedup_is_idempotent(spark):
     assert keys == [(0, 1), (2, 2), (2, 3)]
     second = once(first)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_session_crossing_buckets_then_restarting_inside_one(spark):
+    times = [i * 30 for i in range(50)]          # one session over 25 minutes
+    times += [times[-1] + 90 + i for i in (0, 5)]  # a new session, same bucket
+    rows = [("u", f"t-{i}", T0 + dt.timedelta(seconds=s), "FR", 1.0) for i, s in enumerate(times)]
+    got = trailing.burst_sessions(_df(spark, rows).withColumn("location", F.col("country")), bucket_micros=600_000_000)
+    got = sorted((r.session_start, r.session_end, r.payments) for r in got.collect())
+    assert got == [
+        (T0, T0 + dt.timedelta(seconds=times[49]), 50),
+        (T0 + dt.timedelta(seconds=times[50]), T0 + dt.timedelta(seconds=times[51]), 2),
+    ]
