@@ -28,7 +28,7 @@ def _norm(v):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.9g}")
+        return float(f"{v:.12g}")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -60,12 +60,34 @@ def spark_rows(df, columns: list[str]) -> Counter:
     return rows_of(pdf, columns)
 
 
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_leftovers(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match rows that differ only by float rounding (summation order)."""
+    missing, extra = Counter(missing), Counter(extra)
+    for m in list(missing):
+        for e in list(extra):
+            while missing[m] > 0 and extra[e] > 0 and _close(m, e):
+                missing[m] -= 1
+                extra[e] -= 1
+    return +missing, +extra
+
+
 def assert_same_rows(spark_df, reference: pd.DataFrame, columns: list[str] | None = None) -> None:
     columns = columns or list(spark_df.columns)
     got = spark_rows(spark_df, columns)
     want = rows_of(reference, columns)
-    missing = want - got
-    extra = got - want
+    missing, extra = _pair_leftovers(want - got, got - want)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]}, extra {list(extra)[:3]}"

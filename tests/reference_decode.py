@@ -68,3 +68,35 @@ def decode_transaction(raw: bytes) -> dict:
     out["amount"] = _double(obj.get("amount"))
     out["event_time"] = event_time(out["timestamp"])
     return out
+
+
+ALERT_STRINGS = ("user_id", "transaction_id", "currency", "timestamp", "location", "method", "fraud_type", "reason")
+ALERT_COUNTS = ("count", "location_count", "country_count")
+
+
+def _long(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, int):
+        return v
+    return None
+
+
+def decode_alert(raw: bytes) -> dict:
+    obj = parse_object(raw) or {}
+    out = {f: _text(obj.get(f)) for f in ALERT_STRINGS}
+    out["amount"] = _double(obj.get("amount"))
+    for f in ALERT_COUNTS:
+        out[f] = _long(obj.get(f))
+    out["event_time"] = event_time(_text(obj.get("event_time")))
+    out["window_start"] = event_time(_text(obj.get("window_start")))
+    kind = out["fraud_type"]
+    if kind == "high_value":
+        out["alert_time"] = out["event_time"]
+    elif kind == "high_frequency" and out["window_start"] is not None:
+        out["alert_time"] = out["window_start"] + dt.timedelta(minutes=1)
+    elif kind in ("location_anomaly", "country_anomaly") and out["window_start"] is not None:
+        out["alert_time"] = out["window_start"] + dt.timedelta(minutes=5)
+    else:
+        out["alert_time"] = None
+    return out
