@@ -12,12 +12,25 @@ import pandas as pd
 TABLES = ("payments", "payment_events", "alert_messages", "city_countries")
 
 
-def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
+class Rows:
+    """Result rows as plain Python values (null and NaN kept apart)."""
+
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = rows
+
+
+def duckdb_rows(con, sql: str) -> Rows:
+    cur = con.execute(sql)
+    return Rows([d[0] for d in cur.description], cur.fetchall())
+
+
+def duckdb_result(data_dir: str, sql: str) -> Rows:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    return duckdb_rows(con, sql)
 
 
 def _norm(v):
@@ -47,17 +60,29 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> Counter:
+def rows_of(ref, columns: list[str]) -> Counter:
+    """Multiset of normalised rows of a pandas frame (object columns keep
+    null and NaN apart) or of ``Rows``."""
     out = Counter()
-    sub = pdf[columns].astype(object).where(pdf[columns].notna(), None)
-    for rec in sub.itertuples(index=False, name=None):
-        out[tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else "NaN" for x in rec)] += 1
+    if isinstance(ref, Rows):
+        idx = [ref.columns.index(c) for c in columns]
+        for rec in ref.rows:
+            out[tuple(_norm(rec[i]) for i in idx)] += 1
+        return out
+    for rec in ref[columns].itertuples(index=False, name=None):
+        out[tuple(None if (x is pd.NaT or (x is not None and not isinstance(x, float) and _is_missing(x))) else _norm(x) for x in rec)] += 1
     return out
 
 
+def _is_missing(x) -> bool:
+    try:
+        return bool(pd.isna(x)) if not hasattr(x, "__len__") else False
+    except (TypeError, ValueError):
+        return False
+
+
 def spark_rows(df, columns: list[str]) -> Counter:
-    pdf = df.select(*columns).toPandas()
-    return rows_of(pdf, columns)
+    return rows_of(Rows(columns, [tuple(r) for r in df.select(*columns).collect()]), columns)
 
 
 def _close(a, b) -> bool:

@@ -72,7 +72,7 @@ def test_hourly_payment_volume(spark, data_root, folder):
             "users": g.user_id.dropna().nunique(), "total_amount": sum(amounts) if amounts else None,
             "high_value": sum(1 for a in g.amount if a is not None and (math.isnan(a) or a > 1000)),
         })
-    assert_same_rows(reports.hourly_payment_volume(spark, d), pd.DataFrame(out))
+    assert_same_rows(reports.hourly_payment_volume(spark, d), _frame(out))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -111,7 +111,7 @@ def test_arrival_lag_report(spark, data_root, folder):
         out.append({"hour_start": hour, "messages": len(g), "timed": int(g.event_time.notna().sum()),
                     "late_1m": int((lg > 60).sum()), "late_1h": int((lg > 3600).sum()), "early": int((lg < 0).sum()),
                     "max_lag_seconds": float(lg.max()) if len(lg) else None})
-    assert_same_rows(reports.arrival_lag_report(spark, d), pd.DataFrame(out))
+    assert_same_rows(reports.arrival_lag_report(spark, d), _frame(out))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
