@@ -48,3 +48,26 @@ def hourly_payment_volume(decoded: DataFrame) -> DataFrame:
         F.sum("hv").cast("long").alias("high_value"),
     )
     return per_hour.select(F.col("hour.start").alias("hour_start"), "currency", "payments", "users", "high_value")
+
+
+def burst_sessions(decoded: DataFrame, gap: str = "60 seconds", small_amount: float = 5.0, min_payments: int = 2) -> DataFrame:
+    """Activity sessions on a live stream, each emitted once the watermark closes it.
+
+    Spark's session windows merge a user's payments while consecutive gaps
+    are at most ``gap``; a session closes ``gap`` after its last payment and
+    is emitted when the watermark passes that end. The state per user is the
+    open sessions' partial aggregates, bounded however busy the user is.
+    """
+    rows = decoded.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    sessions = rows.groupBy("user_id", F.session_window("event_time", gap).alias("session")).agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("payments"),
+        F.size(F.collect_set("location")).cast("long").alias("locations"),
+        F.count(F.when(amount < F.lit(small_amount), F.lit(1))).cast("long").alias("small_payments"),
+        F.sum(amount).alias("total_amount"),
+    )
+    return sessions.where(F.col("payments") >= F.lit(min_payments)).select(
+        "user_id", "session_start", "session_end", "payments", "locations", "small_payments", "total_amount"
+    )

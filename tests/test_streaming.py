@@ -160,3 +160,17 @@ def test_fan_out_archive_matches_topic(spark, scratch):
     back = decode_alerts(read_batch(spark, alerts_topic), keep=()).select(*archive.columns)
     assert archive.count() == 2
     assert archive.exceptAll(back).count() == 0 and back.exceptAll(archive).count() == 0
+
+
+def test_stream_sessions_close_with_the_watermark(spark, scratch):
+    batches = [[_a(0), _a(30), _a(90)], [_a(151)], [_a(2000, "z")]]
+    topic = TopicFolder(f"{scratch}/topic")
+    for b in batches:
+        topic.add(b)
+    raw = read_stream(spark, Topic("landed", topic.folder), max_per_trigger=1)
+    decoded = screening.decoded_with_watermark(raw)
+    q = sinks.archive_stream(windows.burst_sessions(decoded), f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE)
+    q.awaitTermination()
+    got = [(r.user_id, r.payments, r.session_start, r.session_end) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    start = T0.replace(tzinfo=None)
+    assert got == [("a", 3, start, start + dt.timedelta(seconds=90))]
