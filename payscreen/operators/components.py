@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscreen.session import checkpoint_root
+
 
 def _dedup(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).distinct()
@@ -54,13 +56,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     rounds do not converge within ``max_rounds`` rather than return a partial
     labelling.
     """
+    checkpoint_root(edges.sparkSession)
     current = _dedup(edges.select("a", "b")).checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+    for _ in range(max_rounds + 1):
+        # Edges built as stars around each group's smallest node often need
+        # no round at all; otherwise each round is checked once it is done.
         if _is_star_forest(current):
             leaves = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
             roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             return leaves.unionByName(roots)
+        current = _small_star(_large_star(current)).checkpoint()
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 

@@ -51,11 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the folder must be set by the deployment (a shared file
-    system every executor can reach). Only a local-mode session without the
-    setting gets a fresh folder of its own, so that laptops and tests work.
+    system every executor can reach); ``DataFrame.checkpoint`` is pointed at
+    it if the context has no checkpoint folder yet. Only a local-mode session
+    without the setting gets a fresh folder of its own, so that laptops and
+    tests work.
     """
     root = _checkpoint_root(spark)
     if root:
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")

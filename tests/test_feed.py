@@ -1,4 +1,4 @@
-"""The recent-alert feed, its counters and review fields."""
+"""The recent-alert feed, its counters and review fields, on made-up alerts."""
 
 from __future__ import annotations
 
