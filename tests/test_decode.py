@@ -104,3 +104,15 @@ def test_alert_roundtrip_keeps_fields_and_cuts_to_millis(spark):
     assert got[0].event_time == dt.datetime(2026, 3, 4, 10, 12, 33, 123000)
     assert got[0].alert_time == got[0].event_time
     assert got[1].alert_time == dt.datetime(2026, 3, 4, 10, 13) and got[1]["count"] == 4
+
+
+def test_documented_sample_decodes_and_raises_no_alert(spark):
+    from payscreen.operators import rules
+
+    sample = ('{"user_id": "u1234", "transaction_id": "t-001", "amount": 185.20, "currency": "EUR", '
+              '"timestamp": "2025-06-04T10:12:33Z", "location": "Paris", "method": "credit_card"}')
+    tx = decode_transactions(_raw(spark, [sample]))
+    row = tx.first()
+    assert (row.user_id, row.amount, row.event_time) == ("u1234", 185.2, dt.datetime(2025, 6, 4, 10, 12, 33))
+    lookup = spark.createDataFrame([("Paris", "FR")], "location string, country string")
+    assert rules.screen(tx, lookup).count() == 0
