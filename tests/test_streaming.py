@@ -174,3 +174,21 @@ def test_stream_sessions_close_with_the_watermark(spark, scratch):
     got = [(r.user_id, r.payments, r.session_start, r.session_end) for r in spark.read.parquet(f"{scratch}/out").collect()]
     start = T0.replace(tzinfo=None)
     assert got == [("a", 3, start, start + dt.timedelta(seconds=90))]
+
+
+def test_rules_on_the_landed_table_match_rules_on_the_topic(spark, scratch):
+    from payscreen.streaming import topics
+
+    topic = TopicFolder(f"{scratch}/topic")
+    topic.add([_a(s, location=loc, amount=1500.0) for s, loc in zip((1, 2, 3, 4), ("Paris", "Lyon", "Rome", "Oslo"))])
+    topic.add([_a(900, "z")])
+    lookup = spark.createDataFrame([("Paris", "FR"), ("Lyon", "FR"), ("Rome", "IT"), ("Oslo", "NO")], "location string, country string")
+    raw = read_stream(spark, Topic("landed", topic.folder), max_per_trigger=1)
+    for q in topics.start_landing(raw, f"{scratch}/landed", f"{scratch}/quarantine", f"{scratch}/ck_land", trigger=ONCE):
+        q.awaitTermination()
+    landed = spark.read.parquet(f"{scratch}/landed")
+    typed = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landed")
+    for q in screening.start_typed_fraud_screening(typed, lookup, f"{scratch}/ck_rules", f"{scratch}/archive", console=False, trigger=ONCE):
+        q.awaitTermination()
+    kinds = sorted(r.fraud_type for r in spark.read.parquet(f"{scratch}/archive").collect())
+    assert kinds == ["country_anomaly", "high_frequency"] + ["high_value"] * 4 + ["location_anomaly"]
