@@ -23,14 +23,30 @@ STREAM_FEED_COLUMNS = (
 )
 
 
+def _previous_snapshot(spark, root: str, batch_id: int) -> str | None:
+    """The committed snapshot of the batch before ``batch_id``.
+
+    A batch commits only after its snapshot is written, so the snapshot of
+    ``batch_id - 1`` exists for every later batch; it is looked up directly,
+    and the folder is listed only if it is missing (never in normal runs).
+    """
+    if batch_id == 0:
+        return None
+    direct = sinks.committed_attempt(spark, f"{root}/feed/batch={batch_id - 1}")
+    if direct:
+        return direct
+    earlier = {b: p for b, p in sinks.committed_batches(spark, f"{root}/feed").items() if b < batch_id}
+    return earlier[max(earlier)] if earlier else None
+
+
 def _update(root: str, n: int):
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stamped = feed.stamp_received(batch.where(F.col("fraud_type").isNotNull())).select(*STREAM_FEED_COLUMNS)
-        previous = {b: p for b, p in sinks.committed_batches(spark, f"{root}/feed").items() if b < batch_id}
+        prior_path = _previous_snapshot(spark, root, batch_id)
         candidates = stamped
-        if previous:
-            prior = spark.read.parquet(previous[max(previous)]).select(*STREAM_FEED_COLUMNS)
+        if prior_path:
+            prior = spark.read.parquet(prior_path).select(*STREAM_FEED_COLUMNS)
             candidates = prior.unionByName(stamped)
         snapshot = feed.recent_alerts(candidates, n, columns=STREAM_FEED_COLUMNS)
         committed = sinks.write_once(snapshot, f"{root}/feed/batch={batch_id}")

@@ -21,28 +21,40 @@ DELAY_MICROS = 60_000_000
 
 
 def _max_event_micros(df: DataFrame):
-    return df.agg(F.max(F.unix_micros("event_time")).alias("m")).collect()[0]["m"]
+    """The batch's largest event time in microseconds: one number to the driver."""
+    return df.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
 
 
 def start_late_row_report(raw: DataFrame, root: str, checkpoint: str, delay_micros: int = DELAY_MICROS,
                           trigger: dict | None = None) -> StreamingQuery:
     """Start the report over a transaction stream.
 
-    Each micro-batch writes its largest event time to ``root/maxima`` and its
-    dropped rows to ``root/dropped``; both writes are once per batch id, so
-    a replayed batch adds nothing.
+    Each micro-batch writes the largest event time seen so far to
+    ``root/maxima`` (so a batch reads one earlier value, not all of them) and
+    its dropped rows to ``root/dropped``; both writes are once per batch id,
+    so a replayed batch adds nothing.
     """
+    def cumulative_max(spark, batch_id: int):
+        """Largest event time over batches up to ``batch_id`` (stored per batch)."""
+        if batch_id < 0:
+            return None
+        path = sinks.committed_attempt(spark, f"{root}/maxima/batch={batch_id}")
+        if path is None:
+            return None
+        return spark.read.parquet(path).first()["max_event_micros"]
+
     def report(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_transactions(batch)
+        own = _max_event_micros(decoded)
+        before = cumulative_max(spark, batch_id - 1)
+        running = max([m for m in (own, before) if m is not None], default=None)
         sinks.write_once(
-            decoded.agg(F.max(F.unix_micros("event_time")).alias("max_event_micros")).withColumn("batch_id", F.lit(batch_id)),
+            spark.createDataFrame([(batch_id, running)], "batch_id long, max_event_micros long"),
             f"{root}/maxima/batch={batch_id}",
         )
-        earlier = [p for b, p in sinks.committed_batches(spark, f"{root}/maxima").items() if b <= batch_id - 2]
-        bound = None
-        if earlier:
-            bound = _max_event_micros(spark.read.parquet(*earlier).select(F.timestamp_micros("max_event_micros").alias("event_time")))
+        # Rows are dropped against the watermark of two batches back.
+        bound = cumulative_max(spark, batch_id - 2)
         if bound is None:
             late = decoded.limit(0)
             watermark = F.lit(None).cast("timestamp")

@@ -192,3 +192,15 @@ def test_rules_on_the_landed_table_match_rules_on_the_topic(spark, scratch):
         q.awaitTermination()
     kinds = sorted(r.fraud_type for r in spark.read.parquet(f"{scratch}/archive").collect())
     assert kinds == ["country_anomaly", "high_frequency"] + ["high_value"] * 4 + ["location_anomaly"]
+
+
+def test_late_row_report(spark, scratch):
+    from payscreen.streaming import lateness
+
+    topic = TopicFolder(f"{scratch}/topic")
+    for b in [[_a(1)], [_a(900, "z")], [_a(2)], [_a(3)]]:
+        topic.add(b)
+    raw = read_stream(spark, Topic("landed", topic.folder), max_per_trigger=1)
+    lateness.start_late_row_report(raw, f"{scratch}/report", f"{scratch}/ckpt", trigger=ONCE).awaitTermination()
+    rows = lateness.read_late_rows(spark, f"{scratch}/report").collect()
+    assert [(r.batch_id, r.user_id, r.dropped_in_batch) for r in rows] == [(3, "a", 1)]
