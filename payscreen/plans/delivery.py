@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.functions.codec import encode_transactions
+from payscreen.functions.codec import encode_alerts, encode_transactions
 from payscreen.operators import rules
 from payscreen.session import use_utc, work_path
 from payscreen.sources import sinks, tables
@@ -26,8 +26,6 @@ def fraud_screening_batch(spark: SparkSession, data_dir: str, archive_path: str
     alerts.write.mode("errorifexists").parquet(path)
     archived = spark.read.parquet(path)
     if alert_topic is not None:
-        from payscreen.functions.codec import encode_alerts
-
         write_batch(encode_alerts(archived), alert_topic)
     return archived
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payscreen.functions.codec import decode_alerts, decode_transactions_checked
 from payscreen.functions.timeparse import utc_date
-from payscreen.schemas import ENVELOPE_COLUMNS
 from payscreen.sources import sinks
 
 DEDUP_DELAY = "2 hours"

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from payscreen.plans import behaviour, feed, reports, screening
+from payscreen.plans import behaviour, feed, reports
 from tests.compare import assert_same_rows
 from tests.reference_decode import decode_alert, decode_transaction, parse_object
 
@@ -176,7 +176,6 @@ def test_decode_alerts_and_feed(spark, data_root, folder):
             "window_start", "count", "location_count", "country_count", "event_time", "alert_time"]
     assert_same_rows(feed.decode_alert_messages(spark, d), al[cols], cols)
     typed = al[al.fraud_type.notna()].copy()
-    far = pd.Timestamp.min
     typed["_t"] = pd.to_datetime(typed.alert_time)
     top = typed.sort_values(
         ["_t", "fraud_type", "user_id", "transaction_id"], ascending=[False, True, True, True], na_position="last"
@@ -188,7 +187,6 @@ def test_decode_alerts_and_feed(spark, data_root, folder):
     ]
     s = feed.feed_summary(spark, d).first()
     assert (s.total_alerts, s.high_value_count) == (len(top), int((top.fraud_type == "high_value").sum()))
-    del far
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
