@@ -47,7 +47,7 @@ def alert_parquet_archive(spark: SparkSession, data_dir: str, archive_path: str
     )
     sinks.append_batch_to_archive(alerts, path, ckpt, batch_id="history")
     sinks.append_batch_to_archive(alerts, path, ckpt, batch_id="history")
-    return spark.read.parquet(path)
+    return spark.read.schema(alerts.schema).parquet(path)
 
 
 def transaction_replay_publish(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
