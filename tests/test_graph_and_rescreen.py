@@ -74,3 +74,36 @@ def test_topic_rescreen_equals_rules_over_decoded_messages(spark, data_root, fol
     want = duckdb_rows(con, reference_queries()["combined_alerts"])
     got = screening.topic_dump_rescreen(spark, d)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_delivery_reconciliation(spark, data_root, folder):
+
+    from collections import Counter
+
+    from tests.reference_decode import decode_alert
+
+    d = _dir(data_root, folder)
+
+    def key(kind, user, tid, event_time, window_start):
+        if kind == "high_value":
+            if event_time is not None:
+                event_time = event_time.replace(microsecond=event_time.microsecond // 1000 * 1000)
+            return (kind, user, tid, event_time, None)
+        return (kind, user, None, None, window_start)
+
+    expected = Counter(key(r.fraud_type, r.user_id, r.transaction_id, r.event_time, r.window_start)
+                       for r in screening.topic_dump_rescreen(spark, d).collect())
+    delivered = Counter()
+    for r in spark.read.parquet(f"{d}/alert_messages.parquet").select("value").collect():
+        a = decode_alert(r.value)
+        if a["fraud_type"] is not None:
+            delivered[key(a["fraud_type"], a["user_id"], a["transaction_id"], a["event_time"], a["window_start"])] += 1
+    want = Counter(
+        (k, expected[k], delivered[k], "missing" if delivered[k] < expected[k] else "extra")
+        for k in set(expected) | set(delivered) if expected[k] != delivered[k]
+    )
+    got = Counter(((r.fraud_type, r.user_id, r.transaction_id, r.event_time, r.window_start), r.expected, r.delivered, r.status)
+                  for r in reports.alert_delivery_reconciliation(spark, d).collect())
+    assert got == want
+
