@@ -63,16 +63,21 @@ def interval_coverage(
     b0 = _floor_div(F.col("_s"), b)
     crosses = _floor_div(F.col("_e") - F.lit(1), b) > b0
     next_start = (b0 + F.lit(1)) * F.lit(b)
+    # An interval that opens at its own probe's time rides on the probe row
+    # (delta +1), so such a row costs two events instead of three.
+    merged = has_interval & F.col("_at").isNotNull() & (F.col("_s") == F.col("_at"))
 
-    def event(bucket: Column, time: Column, delta: int, kind: int, cond: Column, with_payload: bool) -> Column:
-        fields = [bucket.alias("bucket"), time.alias("time"), F.lit(kind).alias("kind"), F.lit(delta).alias("delta")]
+    def event(bucket: Column, time: Column, delta, kind: int, cond: Column, with_payload: bool) -> Column:
+        d = delta if isinstance(delta, Column) else F.lit(delta)
+        fields = [bucket.alias("bucket"), time.alias("time"), F.lit(kind).alias("kind"), d.alias("delta")]
         for p in payload:
             fields.append((F.col(p) if with_payload else F.lit(None).cast(rows.schema[p].dataType)).alias(p))
         return F.when(cond, F.struct(*fields))
 
     events = F.array(
-        event(_floor_div(F.col("_at"), b), F.col("_at"), 0, 1, F.col("_at").isNotNull(), True),
-        event(b0, F.col("_s"), 1, 0, has_interval, False),
+        event(_floor_div(F.col("_at"), b), F.col("_at"), F.when(merged, F.lit(1)).otherwise(F.lit(0)), 1,
+              F.col("_at").isNotNull(), True),
+        event(b0, F.col("_s"), 1, 0, has_interval & ~merged, False),
         event(b0, F.col("_e"), -1, 0, has_interval & ~crosses, False),
         event(b0 + F.lit(1), next_start, 1, 0, has_interval & crosses, False),
         event(b0 + F.lit(1), F.col("_e"), -1, 0, has_interval & crosses, False),
@@ -80,10 +85,13 @@ def interval_coverage(
     exploded = frame.select(*keys, F.explode(F.filter(events, lambda x: x.isNotNull())).alias("ev")).select(
         *keys, "ev.*"
     )
+    # A running sum over all rows up to and including the probe's time: the
+    # range frame takes in every event at that time, so intervals opening at
+    # the probe's time count and those closing at it do not.
     w = (
         Window.partitionBy(*keys, "bucket")
-        .orderBy("time", "kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy("time")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     swept = exploded.withColumn("coverage", F.sum("delta").over(w))
     extra = ["bucket"] if keep_bucket else []
