@@ -28,8 +28,14 @@ def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
     only. Large inputs already have many more splits than cores and are
     returned unchanged, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (remote clients)
+        # leave the scan as it is.
+        return df
+    if partitions < cores:
         # Hash partitioning is deterministic, so a retried task gets the same
         # rows, without the local sort a round-robin split needs.
         return df.repartition(cores, *[F.col(c) for c in (keys or df.columns)])
