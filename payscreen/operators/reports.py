@@ -407,3 +407,31 @@ def reconcile_alerts(expected: DataFrame, delivered: DataFrame) -> DataFrame:
     return out.where(F.col("expected") != F.col("delivered")).withColumn(
         "status", F.when(F.col("delivered") < F.col("expected"), F.lit("missing")).otherwise(F.lit("extra"))
     )
+
+
+def week_start(day: Column) -> Column:
+    """The Monday of the week holding a date."""
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+
+
+def user_alert_trend(tx: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per user and UTC week: payments, alerts of each rule and alerts per 100 payments.
+
+    Payments count in the week of their event time, alerts in the week of
+    their alerted moment; null users and undated rows are left out. Both
+    sides are aggregated per (user, week) before one full outer join, so a
+    busy user adds one row per week, not per payment.
+    """
+    pays = tx.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).groupBy(
+        "user_id", week_start(utc_date(F.col("event_time"))).alias("week_start")
+    ).agg(F.count(F.lit(1)).alias("payments"))
+    counted = alerts.where(F.col("user_id").isNotNull() & F.col("alert_time").isNotNull()).groupBy(
+        "user_id", week_start(utc_date(F.col("alert_time"))).alias("week_start")
+    ).agg(*[_count_if(F.col("fraud_type") == F.lit(t)).alias(t) for t in ALERT_TYPES])
+    out = pays.join(counted, ["user_id", "week_start"], "full_outer")
+    filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("payments", *ALERT_TYPES)]
+    out = out.select("user_id", "week_start", *filled)
+    total = sum((F.col(t) for t in ALERT_TYPES), F.lit(0)).cast("long")
+    return out.withColumn("alerts", total).withColumn(
+        "alerts_per_100_payments", F.when(F.col("payments") > 0, F.col("alerts") * F.lit(100.0) / F.col("payments"))
+    )

@@ -107,6 +107,13 @@ def rule_overlap_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rule_overlap_users(_history_alerts(spark, data_dir))
 
 
+def user_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and week: payments, alerts per rule and the alert rate."""
+    use_utc(spark)
+    tx = tables.payments(spark, data_dir)
+    return reports.user_alert_trend(tx, rules.screen(tx, tables.city_countries(spark, data_dir)))
+
+
 def daily_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per day of history: payments, users, alerts per rule, high-value rate."""
     use_utc(spark)
