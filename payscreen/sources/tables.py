@@ -20,13 +20,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Largest input (by the optimizer's size estimate) that is redistributed for
+# parallelism; bigger inputs already come in enough splits, and shuffling them
+# only to spread the work would cost more than it saves.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
-    """Spread a scan over all cores when it has fewer partitions than cores.
+    """Spread a small scan over all cores when it has fewer partitions than cores.
 
     A small table stored as one file with few row groups is read by few
     tasks, and the JSON decoding that follows would run on those few cores
-    only. Large inputs already have many more splits than cores and are
-    returned unchanged, so this never adds a shuffle at scale.
+    only. Only inputs up to ``SPREAD_MAX_BYTES`` are redistributed; large
+    inputs are returned unchanged, so this never shuffles a big table.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -35,7 +48,8 @@ def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
         # Sessions without direct access to the context (remote clients)
         # leave the scan as it is.
         return df
-    if partitions < cores:
+    size = _estimated_bytes(df)
+    if partitions < cores and size is not None and size <= SPREAD_MAX_BYTES:
         # Hash partitioning is deterministic, so a retried task gets the same
         # rows, without the local sort a round-robin split needs.
         return df.repartition(cores, *[F.col(c) for c in (keys or df.columns)])
