@@ -71,3 +71,59 @@ def burst_sessions(decoded: DataFrame, gap: str = "60 seconds", small_amount: fl
     return sessions.where(F.col("payments") >= F.lit(min_payments)).select(
         "user_id", "session_start", "session_end", "payments", "locations", "small_payments", "total_amount"
     )
+
+
+_BURST_OUTPUT = "user_id string, transaction_id string, event_time timestamp, burst_count long"
+_BURST_STATE = "times array<long>"
+
+
+def _burst_counter(window_micros: int, above: int):
+    import numpy as np
+    import pandas as pd
+
+    def count(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [pdf for pdf in batches]
+        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+        previous = np.array(state.get[0] if state.exists else [], dtype=np.int64)
+        if len(pdf) == 0:
+            return
+        times = pdf["_t"].to_numpy(dtype=np.int64)
+        everything = np.sort(np.concatenate([previous, times]))
+        # Rows in (t - window, t]: those at or before t minus those at or before t - window.
+        upto = np.searchsorted(everything, times, side="right")
+        before = np.searchsorted(everything, times - window_micros, side="right")
+        counts = upto - before
+        hit = counts > above
+        latest = int(everything[-1])
+        state.update((everything[everything > latest - window_micros].tolist(),))
+        # Evict once the watermark passes the user's last window; a timeout
+        # may not lie behind the current watermark.
+        state.setTimeoutTimestamp(max(latest // 1000 + window_micros // 1000, state.getCurrentWatermarkMs() + 1))
+        if hit.any():
+            out = pdf.loc[hit, ["user_id", "transaction_id", "event_time"]].copy()
+            out["burst_count"] = counts[hit]
+            yield out
+
+    return count
+
+
+def trailing_minute_bursts(decoded: DataFrame, window_micros: int = 60_000_000, above: int = 3) -> DataFrame:
+    """Payments completing a burst of more than ``above`` by one user within a
+    trailing window, flagged on the live stream as they arrive.
+
+    Each payment is counted against the user's payments seen so far with
+    event time in ``(t - window, t]``, itself and repeats included. The state
+    per user is the event times of the last window only, evicted once the
+    watermark passes it; the stream must carry an event-time watermark.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = decoded.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "user_id", "transaction_id", "event_time", F.unix_micros("event_time").alias("_t")
+    )
+    return rows.groupBy("user_id").applyInPandasWithState(
+        _burst_counter(window_micros, above), _BURST_OUTPUT, _BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )

@@ -204,3 +204,24 @@ def test_late_row_report(spark, scratch):
     lateness.start_late_row_report(raw, f"{scratch}/report", f"{scratch}/ckpt", trigger=ONCE).awaitTermination()
     rows = lateness.read_late_rows(spark, f"{scratch}/report").collect()
     assert [(r.batch_id, r.user_id, r.dropped_in_batch) for r in rows] == [(3, "a", 1)]
+
+
+def test_live_trailing_bursts(spark, scratch):
+    batches = [[_a(0), _a(20), _a(40)], [_a(59.5), _a(100)], [_a(101), _a(102), _a(103)], [_a(2000, "z")]]
+    topic = TopicFolder(f"{scratch}/topic")
+    for b in batches:
+        topic.add(b)
+    raw = read_stream(spark, Topic("landed", topic.folder), max_per_trigger=1)
+    decoded = screening.decoded_with_watermark(raw)
+    q = sinks.archive_stream(windows.trailing_minute_bursts(decoded), f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE)
+    q.awaitTermination()
+    got = sorted((r.event_time, r.burst_count) for r in spark.read.parquet(f"{scratch}/out").collect())
+    start = T0.replace(tzinfo=None)
+
+    def at(s):
+        return start + dt.timedelta(seconds=s)
+
+    # 59.5 s closes a burst of four (0, 20, 40, 59.5). The window of 100 s is
+    # (40, 100], so it holds 59.5 and 100 only; 101 s adds itself (three);
+    # 102 s and 103 s reach four and five.
+    assert got == [(at(59.5), 4), (at(102), 4), (at(103), 5)]
