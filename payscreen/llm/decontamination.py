@@ -12,18 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+from payscreen.llm.text import words
+
 WINDOW = 10
 GRAM = 5
 REACH = WINDOW - GRAM
 
 
-def words(text: Column) -> Column:
-    """The lower-cased words of a text: runs of digits, ASCII letters and non-ASCII characters."""
-    parts = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    return F.array_remove(parts, "")
-
-
 def _fingerprints(rows: DataFrame) -> DataFrame:
     """``at``, ``gram`` and the word hashes ``near`` it, for each kept gram of ``w``; one null row if there is none.
 

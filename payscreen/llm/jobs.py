@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.llm import decontamination, sharding, url_rules
+from payscreen.llm import decontamination, language_id, packing, quality, sharding, toxicity, url_rules
+from payscreen.llm.sampling import bucket, labelled_sample
 from payscreen.sources.tables import read_table
 
 SHARDS = 40
@@ -54,3 +57,50 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def tokenizer_file() -> str:
+    """The vocabulary in the folder that TOKENIZER_DIR names, on the driver and every executor."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048 tokens."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.pack(documents, tokenizer_file())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, labelled_rows: int = 6000) -> DataFrame:
+    """How likely each document is toxic, learned from at most ``labelled_rows`` labels.
+
+    A third of the documents, chosen by id, is held out from training.
+    """
+    documents, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    held_out = bucket(F.col("doc_id"), 3) == 1
+    model = toxicity.train(labelled_sample(documents, labels.where(~held_out), "toxic", labelled_rows))
+    return toxicity.score(documents.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "document.doc_id", "document.held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, labelled_rows: int = 4096) -> DataFrame:
+    """How good each document's text is, by the vote of at most ``labelled_rows`` labelled ones.
+
+    A fifth of the documents, chosen by id, is held out from training.
+    """
+    documents, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    held_out = bucket(F.col("doc_id"), 5) == 0
+    model = quality.train(labelled_sample(documents, labels.where(~held_out), "quality", labelled_rows))
+    return quality.score(documents.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "document.doc_id", "document.held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by its text; a quarter, chosen by id, is held out from training."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = bucket(F.col("doc_id"), 4) == 2
+    model = language_id.train(documents.where(~held_out))
+    return language_id.identify(documents.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "document.doc_id", "document.held_out", F.col("language").alias("lang_pred"), "score"
+    )

@@ -60,14 +60,15 @@ def _tokens(place: Column) -> Column:
 
 
 def _index(spark: SparkSession, urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rules with ``token``, the one of their tokens that fewest of ``urls`` hold."""
-    table = spark.createDataFrame([tuple(r) for r in rules], "name string, verdict string, pattern string, tokens array<string>, rank int")
-    named = table.select("*", F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))).alias("token"))
-    counts = urls.select(F.explode(_tokens(F.concat("host", "path"))).alias("token")).join(named.select("token").distinct(), "token").groupBy("token").count()
-    rarest = named.join(counts, "token", "left").groupBy("name", "verdict", "pattern", "rank").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), F.col("token")))["token"].alias("token")
-    )
-    return rarest.select("token", "pattern", F.struct("rank", "name", "verdict").alias("found"))
+    """The rules with ``token``, the one of their tokens that fewest of ``urls`` hold.
+
+    One count for each token of the rules comes to the driver, which holds the rules anyway.
+    """
+    wanted = spark.createDataFrame([(t,) for t in sorted({t for r in rules for t in r.tokens})], "token string")
+    held = urls.select(F.explode(_tokens(F.concat("host", "path"))).alias("token")).join(wanted, "token").groupBy("token").count()
+    counts = dict(held.collect())
+    filed = [(min(r.tokens, key=lambda t: (counts.get(t, 0), t), default=""), r.pattern, (r.rank, r.name, r.verdict)) for r in rules]
+    return spark.createDataFrame(filed, "token string, pattern string, found struct<rank: int, name: string, verdict: string>")
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], url: str = "url", default: str = "allow") -> DataFrame:
