@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.llm import decontamination, language_id, packing, quality, sharding, toxicity, url_rules
+from payscreen.llm import decontamination, language_id, near_duplicates, packing, quality, sharding, toxicity, url_rules
 from payscreen.llm.sampling import bucket, labelled_sample
 from payscreen.sources.tables import read_table
 
@@ -104,3 +104,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(documents.select("doc_id", held_out.alias("held_out"), "text"), model).select(
         "document.doc_id", "document.held_out", F.col("language").alias("lang_pred"), "score"
     )
+
+
+def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate texts that each document belongs to, and the one to keep of each."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
