@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.llm import decontamination, language_id, near_duplicates, packing, quality, sharding, toxicity, url_rules
+from payscreen.llm import decontamination, language_id, near_duplicates, packing, quality, sharding, toxicity, url_rules, vector_duplicates
 from payscreen.llm.sampling import bucket, labelled_sample
 from payscreen.sources.tables import read_table
 
@@ -109,3 +109,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicate texts that each document belongs to, and the one to keep of each."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many embeddings of its label each one nearly equals, and the smallest one it is connected to."""
+    return vector_duplicates.near_vectors(read_table(spark, data_dir, "embeddings"))
