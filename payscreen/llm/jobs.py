@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.llm import decontamination, language_id, near_duplicates, packing, quality, sharding, toxicity, url_rules, vector_duplicates
+from payscreen.llm import decontamination, language_id, language_model, near_duplicates, packing, quality, sharding, toxicity, url_rules, vector_duplicates
 from payscreen.llm.sampling import bucket, labelled_sample
 from payscreen.sources.tables import read_table
 
@@ -114,3 +114,11 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many embeddings of its label each one nearly equals, and the smallest one it is connected to."""
     return vector_duplicates.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document's whole text is; a fifth, chosen by id, is held out from training."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = bucket(F.col("doc_id"), 5) == 1
+    scored = language_model.log_likelihood(documents.select("doc_id", held_out.alias("held_out"), "text"), ~F.col("held_out"))
+    return scored.select("document.doc_id", "document.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
