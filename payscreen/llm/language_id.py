@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscreen.llm.sampling import smallest_hashes
 from payscreen.llm.text import LOWERED, trigram_counts, utf8
 
 UNKNOWN = "und"
@@ -87,8 +88,8 @@ def train(labelled: DataFrame, rows: int = 2048, text: str = "text", language: s
     That bounds what the driver holds; null texts and languages teach nothing.
     """
     known = labelled.where(F.col(language).isNotNull() & (F.length(text) <= longest))
-    chosen = known.select(F.col(text).cast("binary").alias("t"), F.col(language).alias("l")).orderBy(F.xxhash64("t"), "t", "l").limit(rows)
-    return fit([(bytes(r.t), r.l) for r in chosen.collect()])
+    chosen = smallest_hashes(known.select(F.col(text).alias("text"), F.col(language).alias("language")), "text", rows)
+    return fit(sorted((r.text.encode(), r.language) for r in chosen.collect()))
 
 
 def identify(documents: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

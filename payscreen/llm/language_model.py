@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payscreen.llm.sampling import smallest_hashes
 from payscreen.llm.text import PRINTED, split_words, utf8
 from payscreen.sources.tables import materialize
 
@@ -254,9 +255,9 @@ def train(texts: DataFrame, known: Vocabulary, sampled: int = 3000, longest: int
             inputs = _look_up(words, shared.value)[1].astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array([inputs[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["inputs"])
 
-    chosen = texts.select(F.col(text).alias("text")).where(F.length("text") <= longest).orderBy(F.xxhash64("text"), "text").limit(sampled)
+    chosen = smallest_hashes(texts.select(F.col(text).alias("text")).where(F.length("text") <= longest), "text", sampled)
     network = Network(known.words)
-    network.train([np.frombuffer(r.inputs, np.int32) for r in chosen.mapInArrow(encode, "inputs binary").collect()])
+    network.train([np.frombuffer(r.inputs, np.int32) for r in chosen.mapInArrow(encode, "inputs binary").orderBy("inputs").collect()])
     return network
 
 

@@ -6,10 +6,13 @@ heavy, to random registers, and a register keeps its first arrival. Two texts
 agree in a register as often as their probability Jaccard similarity says.
 Texts that agree in all registers of some band are compared in full.
 
-Texts with the same words count as one. Each bucket of a band is compared with
-its first member only; then members of a bucket that aren't connected yet are
-compared with each other. So large groups of copies cost a comparison per
-member and band, yet no pair that met in a bucket goes unseen.
+Texts with the same words count as one. In each bucket of a band, every text is
+compared with three leaders: the member that meets most others over all bands,
+which in a group of edited copies is the text closest to the original, and
+two arbitrary ones. Buckets of up to four are thus compared whole, and large
+ones cost a few comparisons per member instead of all pairs. Groups are the
+connected components, so a pair is missed only if no leader in any of its
+common buckets connects it.
 """
 
 from __future__ import annotations
@@ -107,23 +110,11 @@ def _similar(least: float):
     return compare
 
 
-def _links(pairs: DataFrame, texts: DataFrame, least: float, name: str) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar, stored."""
     one, other = (texts.select(F.col("node").alias(n), F.col("text").alias(f"{n}_text")) for n in ("a", "b"))
-    both = pairs.distinct().join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text")
-    return materialize(both.mapInArrow(_similar(least), "a binary, b binary"), name)
-
-
-def _unconnected(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket but no component, save those with the bucket's leader."""
-    label = labels.select(F.col("node"), F.col("component"))
-    placed = buckets.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    split = placed.join(largest, "bucket").where("node <> leader")
-    outside = split.where("component <> largest").select("bucket", F.col("node").alias("x"), F.col("component").alias("x_component"))
-    met = split.join(outside, "bucket").where("component <> x_component and (component = largest or node < x)")
-    return met.select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text")
+    return materialize(both.mapInArrow(_similar(least), "a binary, b binary"), "text-links")
 
 
 def near_duplicates(documents: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,17 +132,18 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, key: str = "doc_id
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("class_id"), F.first("bands").alias("bands"))
     nodes = materialize(nodes, "distinct-texts")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    buckets = materialize(members.join(leaders, "bucket"), "text-buckets")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(members.join(sizes, "bucket"), "text-buckets")
+    met = shared.join(shared.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    leaders = met.groupBy("bucket").agg(F.array(F.max_by("node", F.struct("met", "node")), F.min("node"), F.max("node")).alias("leaders"))
+    led = shared.select("bucket", "node").join(leaders, "bucket").select("node", F.explode(F.array_distinct("leaders")).alias("leader"))
+    pairs = led.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+    pairs = materialize(pairs.distinct(), "text-pairs")
     # One text for each node that shares a bucket; ids may repeat with other texts, so the words decide.
-    wanted = nodes.join(buckets.select("node").distinct(), "node").select(F.col("class_id").alias("id"), "node")
+    wanted = nodes.join(shared.select("node").distinct(), "node").select(F.col("class_id").alias("id"), "node")
     found = narrow.join(wanted, "id").select("node", "text")
     texts = materialize(found.mapInArrow(_same_words, "node binary, text string").dropDuplicates(["node"]), "candidate-texts")
-    direct = _links(buckets.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")), texts, least, "text-links")
-    labels = materialize(connected_components(direct), "text-groups")
-    more = _links(_unconnected(buckets, labels), texts, least, "text-links")
-    if not more.isEmpty():
-        labels = materialize(connected_components(direct.unionByName(more)), "text-groups")
+    labels = materialize(connected_components(_links(pairs, texts, least)), "text-groups")
     grouped = nodes.select("node", "class_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("class_id").alias("group_id"))
     named = grouped.join(firsts, "component").select(F.col("node").alias("known"), "class_id", "group_id")

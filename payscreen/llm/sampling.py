@@ -24,3 +24,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     chosen = known.select(F.col(key).alias("chosen"), F.col(label).alias("label")).orderBy(F.xxhash64("chosen"), "chosen", "label").limit(rows)
     rows = documents.select(F.col(key).alias("chosen"), F.col(text).alias("text")).join(chosen, "chosen")
     return materialize(rows.select("text", "label"), "labelled-sample")
+
+
+def smallest_hashes(rows: DataFrame, text: str, most: int) -> DataFrame:
+    """Up to ``most`` rows with different texts, the same ones on every run.
+
+    Only hashes are sorted, so no task gathers texts that aren't chosen.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(text))
+    last = hashed.select("_hash").distinct().orderBy("_hash").limit(most).agg(F.max("_hash")).first()[0]
+    return hashed.where(F.col("_hash") <= last).dropDuplicates(["_hash"]).drop("_hash")
