@@ -169,14 +169,18 @@ class Network:
                     down[rows] += chances @ w["word"][own]
         return out, down
 
-    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 16, epochs: int = 2, rate: float = 0.01) -> None:
-        """Truncated backpropagation: the state runs on from window to window, the gradient doesn't."""
+    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 16, least_steps: int = 800, rate: float = 0.01) -> None:
+        """Truncated backpropagation: the state runs on from window to window, the gradient doesn't.
+
+        The texts are gone through twice, and small samples as often as ``least_steps`` asks.
+        """
         flat = np.concatenate([*texts, []]).astype(np.int64)
         first = np.zeros(len(flat) + 1, bool)
         first[np.cumsum([0, *map(len, texts)])] = True
         length = len(flat) // streams
         flat, first = flat[: length * streams].reshape(streams, -1).T, first[: length * streams].reshape(streams, -1).T
-        mean, square, count = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(3))
+        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+        epochs = max(2, least_steps // max(1, length // window)) if length >= window else 0
         steps, total = 0, max(1, epochs * (length // window))
         for _ in range(epochs):
             state = np.zeros((streams, HIDDEN), np.float32)

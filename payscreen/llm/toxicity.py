@@ -162,7 +162,10 @@ def _learn_terms(sample: DataFrame, most: int, share: float) -> list[str]:
     held = counted.where(~F.endswith("word", F.lit("*")) | (F.col("count") >= DENSE * F.col("size")))
     telling = held.groupBy("word").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).where((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("all")))
     texts = [set(r[0]) for r in held.where("label = 1").join(telling, "word").groupBy("n").agg(F.collect_list("word")).select(F.col("collect_list(word)")).collect()]
-    terms: list[str] = []
+    support, terms = Counter(w for t in texts for w in t), []
+    # A stem that one word accounts for adds nothing to that word.
+    told = {w for w in support if w.endswith("*") and any(v.startswith(w[:-1]) and support[v] >= 0.8 * support[w] for v in support if not v.endswith("*"))}
+    texts = [t - told for t in texts]
     while texts and len(terms) < most:
         word, count = min(Counter(w for t in texts for w in t if isinstance(w, str)).items(), key=lambda x: (-x[1], x[0]), default=("", 0))
         if count < least:
