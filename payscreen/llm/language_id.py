@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscreen.llm.sampling import smallest_hashes
-from payscreen.llm.text import LOWERED, trigram_counts, utf8
+from payscreen.llm.text import LOWERED, trigram_counts, utf8, with_texts
 
 UNKNOWN = "und"
 BUCKETS = 4096
@@ -102,8 +102,7 @@ def identify(documents: DataFrame, model: LanguageModel | None, text: str = "tex
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1)
+        for documents, texts in with_texts(batches, text):
             data, offsets = utf8(texts)
             languages, scores = [], []
             for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
@@ -114,7 +113,7 @@ def identify(documents: DataFrame, model: LanguageModel | None, text: str = "tex
                 languages.append(model.languages[best] if model and letters else UNKNOWN)
                 scores.append(float(chances[best]))
             rejected = [name == UNKNOWN or score < model.floor for name, score in zip(languages, scores, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())], ["document", "language", "score", "rejected"])
+            yield pa.RecordBatch.from_arrays([documents, pa.array(languages), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())], ["document", "language", "score", "rejected"])
 
-    rows = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    rows = documents.select(F.struct("*").alias("document"))
     return rows.mapInArrow(predict, f"document {rows.schema['document'].dataType.simpleString()}, language string, score double, rejected boolean")

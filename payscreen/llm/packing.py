@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 300_000
+CACHED = 150_000
 
 
 class Encoder(dict):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscreen.llm.text import ALPHANUMERIC, split_words, trigram_counts, utf8
+from payscreen.llm.text import ALPHANUMERIC, split_words, trigram_counts, utf8, with_texts
 
 WORD_TERMS, SHAPE_TERMS = 1024, 2048
 BLOCK = 256
@@ -104,9 +104,9 @@ def score(documents: DataFrame, model: QualityModel | None, text: str = "text")
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [votes(shared.value, block) for block in _blocks(batch.column(1))] if shared.value else [np.full(len(batch), 0.5)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([*scores, []]), pa.float64())], ["document", "score"])
+        for documents, texts in with_texts(batches, text):
+            scores = [votes(shared.value, block) for block in _blocks(texts)] if shared.value else [np.full(len(texts), 0.5)]
+            yield pa.RecordBatch.from_arrays([documents, pa.array(np.concatenate([*scores, []]), pa.float64())], ["document", "score"])
 
-    rows = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    rows = documents.select(F.struct("*").alias("document"))
     return rows.mapInArrow(predict, f"document {rows.schema['document'].dataType.simpleString()}, score double")

@@ -6,6 +6,7 @@ one Python string per word, and cuts large batches into pieces of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -45,6 +46,14 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def with_texts(batches: Iterator[pa.RecordBatch], text: str, rows: int = 2048) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Rows kept as one struct column, and their texts, a bounded number at a time."""
+    for batch in batches:
+        for begin in range(0, len(batch), rows):
+            part = batch.column(0).slice(begin, rows)
+            yield part, part.field(text)
+
+
 class Words(NamedTuple):
     """All words of a batch in order: their 64-bit hashes, their bytes' start and end,
     and for each text the index of its first word (with the count of all last)."""

@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscreen.llm.text import ALPHANUMERIC, LOWERED, split_words, utf8, words
+from payscreen.llm.text import ALPHANUMERIC, LOWERED, split_words, utf8, with_texts, words
 
 QUOTES = frozenset('"“”„«»‹›')
 WINDOW = 8
 ENOUGH = 4
 STEMS, DENSE = (4, 5), 0.006
-KINDS = ("exact", "near", "exact_quoted", "near_quoted", "stem")
-#: What a match of each kind is taken to mean until labels say otherwise (log odds), and that of no match.
-PRIOR = np.array([6.0, 5.0, 1.0, 0.5, 5.0, -3.0])
+#: A text's evidence. "Misspelled" comes on top of "term", so what labels say of terms holds for other spellings too.
+KINDS = ("term", "misspelled", "quoted_term", "quoted_misspelled", "stem")
+#: What each kind is taken to mean until labels say otherwise (log odds), and that of no match.
+PRIOR = np.array([6.0, -0.5, 1.0, -0.5, 5.0, -3.0])
 #: A bit for each letter, and one for all other bytes of words.
 LETTER_BITS = np.full(256, 1 << 26, np.uint32)
 LETTER_BITS[97:123] = 1 << np.arange(26, dtype=np.uint32)
@@ -136,13 +137,14 @@ def matches(data: np.ndarray, offsets: np.ndarray, terms: list[str]) -> Iterator
 
 
 def _evidence(found: Iterable[tuple[str, int, bool]], innocent: frozenset[str]) -> np.ndarray:
-    """Whether a text has a match of each kind, and 1 for the constant."""
+    """Which of KINDS a text has, and 1 for the constant."""
     out = np.array([0.0] * len(KINDS) + [1.0])
-    for word, edits, quoted in found:
+    # Terms in their own spelling come first; they settle the matter.
+    for word, edits, quoted in sorted(found, key=lambda m: m[1]):
         if word.endswith("*"):
             out[KINDS.index("stem")] = 1
-        elif edits == 0 or word not in innocent:
-            out[(edits > 0) + 2 * quoted] = 1
+        elif (edits == 0 or word not in innocent) and not out[2 * quoted]:
+            out[2 * quoted], out[2 * quoted + 1] = 1, edits > 0
     return out
 
 
@@ -219,12 +221,12 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for documents, texts in with_texts(batches, text):
             found: dict[int, list] = {}
-            for i, *match in matches(*utf8(batch.column(1)), model.terms):
+            for i, *match in matches(*utf8(texts), model.terms):
                 found.setdefault(i, []).append(match)
-            evidence = np.array([_evidence(found.get(i, ()), model.innocent) for i in range(len(batch))]).reshape(-1, len(PRIOR))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-evidence @ model.weights)), pa.float64())], ["document", "score"])
+            evidence = np.array([_evidence(found.get(i, ()), model.innocent) for i in range(len(texts))]).reshape(-1, len(PRIOR))
+            yield pa.RecordBatch.from_arrays([documents, pa.array(1 / (1 + np.exp(-evidence @ model.weights)), pa.float64())], ["document", "score"])
 
-    rows = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    rows = documents.select(F.struct("*").alias("document"))
     return rows.mapInArrow(predict, f"document {rows.schema['document'].dataType.simpleString()}, score double")
