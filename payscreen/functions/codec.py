@@ -21,55 +21,29 @@ from payscreen.schemas import (
     TRANSACTION_SCHEMA,
 )
 
-_CORRUPT = "_corrupt_record"
-
 
 def message_text(value: Column) -> Column:
     """Message bytes as UTF-8 text; invalid bytes become U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-
-
-def _parse_once(raw: DataFrame, keep: tuple[str, ...], schema: T.StructType, text: Column, with_text: bool = False) -> DataFrame:
-    """Parse ``text`` once per row into top-level columns.
+def _parse_once(raw: DataFrame, keep: tuple[str, ...], schema: T.StructType, text: Column) -> DataFrame:
+    """Parse ``text`` once per row into top-level columns, with ``is_object``.
 
-    The struct is expanded through a generator over a one-element array. A
-    plain ``from_json(...).field`` projection would be rewritten by the
-    optimizer into one pruned parse per field read, and filters on decoded
-    fields would be pushed below repartitions; the generator keeps it to one
-    parse per message, wherever it runs.
+    The text is read as the only element of an array. Text after the object, a
+    second object, an array or a bare value then give no or several elements,
+    and the row is null throughout. The array passes through a generator: a
+    plain projection would be rewritten by the optimizer into one parse per
+    field read.
     """
-    parsed = F.from_json(
-        text,
-        _with_corrupt_field(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
-    )
-    cols = [F.col(c) for c in keep]
-    if with_text:
-        cols.append(text.alias("_text"))
-    null_row = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in _with_corrupt_field(schema).fields])
-    return raw.select(*cols, F.inline(F.array(F.coalesce(parsed, null_row))))
-
-
-def _is_object(schema: T.StructType) -> Column:
-    """True when the parsed text was a JSON object, from the parse result.
-
-    Rows with a field or without a parse failure are objects. Only rows with
-    no field and a failure need a second look, to tell an object whose values
-    failed to convert from text that is not an object at all.
-    """
-    any_field = F.lit(False)
-    for name in schema.fieldNames():
-        any_field = any_field | F.col(name).isNotNull()
-    return (
-        F.when(F.col("_text").isNull(), F.lit(False))
-        .when(any_field, F.lit(True))
-        .when(F.col(_CORRUPT).isNull() & (F.trim(F.col("_text")) != F.lit("")), F.lit(True))
-        .otherwise(F.json_object_keys(F.col("_text")).isNotNull())
+    elements = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")),
+        T.ArrayType(schema),
+        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
     )
+    parsed = raw.select(*keep, F.explode(F.array(elements)).alias("_elements"))
+    only = F.when(F.size("_elements") == 1, F.get("_elements", F.lit(0)))
+    return parsed.select(*keep, only.alias("_only")).select(*keep, "_only.*", F.col("_only").isNotNull().alias("is_object"))
 
 
 def decode_transactions(raw: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "broker_time")) -> DataFrame:
@@ -87,8 +61,8 @@ def decode_transactions(raw: DataFrame, keep: tuple[str, ...] = ("kafka_partitio
 
 def decode_transactions_checked(raw: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """As :func:`decode_transactions`, plus ``is_object``: the payload is a JSON object."""
-    flat = _parse_once(raw, keep, TRANSACTION_SCHEMA, message_text(F.col("value")), with_text=True)
-    return flat.select(*keep, *TRANSACTION_FIELDS, _is_object(TRANSACTION_SCHEMA).alias("is_object")).withColumn(
+    flat = _parse_once(raw, keep, TRANSACTION_SCHEMA, message_text(F.col("value")))
+    return flat.select(*keep, *TRANSACTION_FIELDS, "is_object").withColumn(
         "event_time", parse_event_time(F.col("timestamp"))
     )
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,17 +69,17 @@ def digit_shape(text: Column) -> Column:
     return F.translate(text, "0123456789", "dddddddddd")
 
 
-def _clean_one(s):
-    if s is None:
-        return None
-    return unicodedata.normalize("NFC", s).strip().lower()
-
-
-@F.pandas_udf(T.StringType())
-def clean_location(s: pd.Series) -> pd.Series:
+def clean_location(location: Column) -> Column:
     """Location after Unicode NFC normalisation, trimming and lower-casing.
 
     Spark has no Unicode normalisation built in, so this one small helper runs
-    in Python, Arrow-batched. Callers apply it to distinct values only.
+    in Python, Arrow-batched. Callers apply it to distinct values only. It is
+    sent to the executors by value, so they need no copy of this package.
     """
-    return s.map(_clean_one)
+
+    def clean(texts: pd.Series) -> pd.Series:
+        from unicodedata import normalize
+
+        return texts.map(lambda s: None if s is None else normalize("NFC", s).strip().lower())
+
+    return F.pandas_udf(clean, T.StringType())(F.col(location) if isinstance(location, str) else location)

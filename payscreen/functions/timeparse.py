@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 # fraction of up to six digits and an optional Z or +hh:mm / -hh:mm offset.
 ISO_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
-_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:

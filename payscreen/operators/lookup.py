@@ -1,35 +1,17 @@
-"""Joins against small reference tables, broadcast only behind a size check."""
+"""Joins against reference tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every task. Beyond it the
-# join falls back to a shuffle join, which adaptive execution may still turn
-# into a broadcast once it has measured the real size.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if ``df`` has at most ``row_limit`` rows, else ``df``.
-
-    The check counts at most ``row_limit + 1`` rows, so it stays cheap even if
-    the table turns out to be large.
-    """
-    if df.isStreaming:
-        return df
-    rows = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if rows <= row_limit else df
-
-
-def attach_country(tx: DataFrame, lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def attach_country(tx: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``country`` by exact match of ``location`` in the lookup.
 
     The lookup is unique on location, so every payment is kept once;
-    unmapped and null locations get a null country.
+    unmapped and null locations get a null country. Spark broadcasts the
+    lookup while its size in bytes allows it.
     """
-    small = bounded_broadcast(
-        lookup.select(F.col("location").alias("_lk_location"), F.col("country")), row_limit
-    )
-    return tx.join(small, tx["location"] == small["_lk_location"], "left").drop("_lk_location")
+    places = lookup.select(F.col("location").alias("_lk_location"), F.col("country"))
+    return tx.join(places, tx["location"] == places["_lk_location"], "left").drop("_lk_location")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscreen.functions.text import clean_location
-from payscreen.operators.lookup import bounded_broadcast
 
 
 def location_spelling_variants(tx: DataFrame) -> DataFrame:
@@ -37,13 +36,13 @@ def unmapped_locations(tx: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.count_distinct("user_id").alias("users"),
     )
-    names = bounded_broadcast(lookup.select(F.col("location").alias("_known")))
+    names = lookup.select(F.col("location").alias("_known"))
     missing = per_location.join(names, per_location["location"] == names["_known"], "left_anti")
     clean_lookup = lookup.select(F.col("location").alias("_match"), clean_location(F.col("location")).alias("_clean"))
     unique_clean = clean_lookup.groupBy("_clean").agg(
         F.count(F.lit(1)).alias("_n"), F.first("_match").alias("_match")
     ).where(F.col("_n") == 1)
-    candidates = bounded_broadcast(unique_clean.select("_clean", "_match"))
+    candidates = unique_clean.select("_clean", "_match")
     keyed = missing.withColumn("_clean", clean_location(F.col("location")))
     out = keyed.join(candidates, "_clean", "left")
     return out.select("location", "payments", "users", F.col("_match").alias("cleaned_match"))

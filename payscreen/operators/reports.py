@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from payscreen.functions.text import digit_shape
 from payscreen.functions.timeparse import micros_between, utc_date, utc_hour_start
 from payscreen.operators import rules
-from payscreen.operators.lookup import attach_country, bounded_broadcast
+from payscreen.operators.lookup import attach_country
 from payscreen.schemas import ALERT_TYPES, COUNTRY_ANOMALY, HIGH_FREQUENCY, HIGH_VALUE, LOCATION_ANOMALY, TRANSACTION_FIELDS
 
 
@@ -148,7 +148,7 @@ def user_profiles(tx: DataFrame, lookup: DataFrame) -> DataFrame:
         best.alias("best"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("currencies")))).alias("currencies"),
     ).withColumn("home_location", F.col("best.location"))
-    small = bounded_broadcast(lookup.select(F.col("location").alias("_home"), F.col("country").alias("home_country")))
+    small = lookup.select(F.col("location").alias("_home"), F.col("country").alias("home_country"))
     joined = profiles.join(small, profiles["home_location"] == small["_home"], "left")
     return joined.select("user_id", "payments", "first_seen", "last_seen", "locations", "home_location", "home_country", "currencies")
 

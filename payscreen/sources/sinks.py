@@ -39,15 +39,18 @@ def archive_stream(
     return writer.start()
 
 
-def console_stream(alerts: DataFrame, checkpoint: str, rows_per_batch: int = 1000, query_name: str | None = None, trigger: dict | None = None):
-    """Print each micro-batch to the driver's console, untruncated."""
-    writer = (
-        alerts.writeStream.format("console")
-        .outputMode("append")
-        .option("truncate", "false")
-        .option("numRows", rows_per_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+def console_stream(alerts: DataFrame, checkpoint: str, query_name: str | None = None, trigger: dict | None = None):
+    """Print every alert of each micro-batch to the driver's console, one JSON line each.
+
+    The driver holds one partition of the batch at a time.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        for row in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(row[0])
+
+    writer = alerts.writeStream.foreachBatch(show).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:
@@ -76,6 +79,15 @@ def committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     return None
 
 
+def failed_attempts(spark: SparkSession, root: str) -> list[str]:
+    """Names of the attempt folders under ``root/batch=<id>`` that were never committed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    pattern = path(f"{root}/batch=*/attempt=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.globStatus(pattern)]
+    return [p.getName() for p in found if not fs.exists(path(p, "_SUCCESS"))]
+
+
 def write_once(df: DataFrame, batch_dir: str) -> str:
     """Write ``df`` under ``batch_dir`` unless a committed attempt exists.
 
@@ -128,5 +140,7 @@ def append_batch_to_archive(
     batch_dir = f"{staged_root}/batch={batch_id}"
     write_once(alerts, batch_dir)
     landed = spark.readStream.schema(alerts.schema).option("recursiveFileLookup", "false").parquet(f"{staged_root}/*/*/")
+    attempt = F.regexp_extract(F.col("_metadata.file_path"), "attempt=[0-9a-f]+", 0)
+    landed = landed.where(~attempt.isin(failed_attempts(spark, staged_root)))
     query = archive_stream(landed.select(*alerts.columns), path, f"{checkpoint}/archive", partition_by, trigger={"availableNow": True})
     query.awaitTermination()
