@@ -69,7 +69,8 @@ def _cut(path: str, end_id: int, length: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(path) or _encoders.setdefault(path, Encoder(path))
         end, lane = np.array([end_id], "<u4").tobytes(), 0
-        for batch in batches:
+        # A bounded number of documents at a time, since ids take more room than text.
+        for batch in (b.slice(i, 512) for b in batches for i in range(0, len(b), 512)):
             rows, starts, lengths, sums, totals, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 tokens = encoder.encode(text.as_py() or "") + end
@@ -114,7 +115,7 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, group_rows: int = 4096, keep_ids: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, group_rows: int = 2048, keep_ids: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of all documents, packed into sequences of ``length`` tokens.
 
     ``tokenizer`` is the path of a vocabulary file that every executor can
