@@ -82,7 +82,9 @@ def shared_key_groups(rows: DataFrame, node: str, key: str) -> DataFrame:
         F.col(node).alias("n"), F.col(key).alias("k")
     ).distinct()
     per_key = pairs.groupBy("k").agg(F.min("n").alias("root"), F.count(F.lit(1)).alias("nodes"))
-    shared = pairs.join(per_key.where(F.col("nodes") >= 2), "k")
+    checkpoint_root(rows.sparkSession)
+    # Both the edges and the counts below read the shared pairs.
+    shared = pairs.join(per_key.where(F.col("nodes") >= 2), "k").checkpoint()
     edges = shared.where(F.col("n") != F.col("root")).select(F.col("n").alias("a"), F.col("root").alias("b"))
     labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))

@@ -48,19 +48,20 @@ def unmapped_locations(tx: DataFrame, lookup: DataFrame) -> DataFrame:
     return out.select("location", "payments", "users", F.col("_match").alias("cleaned_match"))
 
 
-def new_locations(history: DataFrame, live: DataFrame) -> DataFrame:
+def visited_places(history: DataFrame) -> DataFrame:
+    """Each user's distinct places in the history; a null place is kept, so every user with history has a row."""
+    return history.where(F.col("user_id").isNotNull()).select("user_id", "location").distinct()
+
+
+def new_locations(visited: DataFrame, users: DataFrame, live: DataFrame) -> DataFrame:
     """Live payments in places their user never paid in before.
 
-    A user has history if any history row carries the user id; the live row
-    is kept when its (user, location) pair is absent from the history.
-    ``history_locations`` is the user's number of distinct historical places.
-    Both joins shuffle on their keys; the pair anti-join is keyed by
-    (user, location), which spreads a busy user over many tasks.
+    ``visited`` comes from :func:`visited_places`, ``users`` is its number of
+    places per user as ``history_locations``. Pass both as stored tables: a
+    join with a stored table can be split at run time when one user holds
+    many of the live rows, one with a fresh aggregate cannot.
     """
-    hist = history.where(F.col("user_id").isNotNull())
-    users = hist.groupBy("user_id").agg(F.count_distinct("location").alias("history_locations"))
-    pairs = hist.where(F.col("location").isNotNull()).select("user_id", "location").distinct()
     rows = live.where(F.col("user_id").isNotNull() & F.col("location").isNotNull())
-    fresh = rows.join(pairs, ["user_id", "location"], "left_anti")
+    fresh = rows.join(visited, ["user_id", "location"], "left_anti")
     out = fresh.join(users, "user_id")
     return out.select("kafka_partition", "kafka_offset", "user_id", "location", "event_time", F.col("history_locations").cast("long"))

@@ -366,10 +366,9 @@ def quarantine(checked: DataFrame) -> DataFrame:
 
 
 def split_screenable(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split decoded messages into rows the rules can use and quarantined rows."""
-    reason = quarantine_reason(F.col("is_object"))
-    flagged = checked.withColumn("reason", reason)
-    return flagged.where(F.col("reason").isNull()).drop("reason", "is_object"), flagged.where(F.col("reason").isNotNull())
+    """Split decoded messages into rows the rules can use and quarantined messages."""
+    screenable = checked.where(quarantine_reason(F.col("is_object")).isNull()).drop("is_object")
+    return screenable, quarantine(checked)
 
 
 def reconcile_alerts(expected: DataFrame, delivered: DataFrame) -> DataFrame:

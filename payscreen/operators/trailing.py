@@ -209,12 +209,16 @@ def burst_sessions(tx: DataFrame, gap_micros: int = MINUTE_MICROS, small_amount:
     # bounded by the time span, not by the number of payments.
     w_carry = Window.partitionBy("user_id").orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
     keyed = fragments.withColumn("_session", F.coalesce(F.col("_local"), F.max("_local").over(w_carry)))
-    sessions = keyed.groupBy("user_id", "_session").agg(
+    # One row per fragment and place, so that no row ever gathers the places of
+    # a long session; the fragment's sums ride on its first place only.
+    by_place = keyed.select("*", F.posexplode_outer("_places").alias("_pos", "_place"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == F.lit(0)
+    sessions = by_place.groupBy("user_id", "_session").agg(
         F.max("_last").alias("_end"),
-        F.sum("_n").alias("payments"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_places")))).cast("long").alias("locations"),
-        F.sum("_small").cast("long").alias("small_payments"),
-        F.sum("_sum").alias("total_amount"),
+        F.sum(F.when(first, F.col("_n"))).alias("payments"),
+        F.count_distinct("_place").alias("locations"),
+        F.sum(F.when(first, F.col("_small"))).cast("long").alias("small_payments"),
+        F.sum(F.when(first, F.col("_sum"))).alias("total_amount"),
     )
     return sessions.where(F.col("payments") >= F.lit(min_payments)).select(
         "user_id",

@@ -208,17 +208,22 @@ def shared_transaction_id_groups(spark: SparkSession, data_dir: str) -> DataFram
 # Data quality
 
 
-def payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
+                       alerts_path: str | None = None) -> DataFrame:
     """Transaction messages that cannot be screened fully, with the first failing check.
 
-    The quarantined messages are written to their own table (by default a
-    new folder under the checkpoint root) and read back; the messages that
-    pass every check are what ``reports.split_screenable`` hands to the rules.
+    The messages are decoded once. Those failing a check are written to a
+    table of their own, which is the result; those passing go through the
+    four rules, whose alerts are written to ``alerts_path``. Both paths are
+    new folders under the checkpoint root by default.
     """
     use_utc(spark)
     checked = decode_transactions_checked(tables.payment_events(spark, data_dir), keep=("kafka_partition", "kafka_offset", "broker_time", "value"))
+    screenable, quarantined = reports.split_screenable(tables.materialize(checked, "checked_messages"))
     path = quarantine_path or work_path(spark, "quarantine")
-    reports.quarantine(checked).write.mode("errorifexists").parquet(path)
+    quarantined.write.mode("errorifexists").parquet(path)
+    alerts = rules.screen(screenable, tables.city_countries(spark, data_dir))
+    alerts.write.mode("errorifexists").parquet(alerts_path or work_path(spark, "screened_alerts"))
     return spark.read.parquet(path)
 
 
@@ -251,4 +256,6 @@ def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_new_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live payments where the user never paid before in the history."""
     use_utc(spark)
-    return places.new_locations(tables.raw_payments(spark, data_dir), tables.decoded_payment_events(spark, data_dir))
+    visited = tables.materialize(places.visited_places(tables.raw_payments(spark, data_dir)), "visited_places")
+    users = tables.materialize(visited.groupBy("user_id").agg(F.count("location").alias("history_locations")), "visitors")
+    return places.new_locations(visited, users, tables.decoded_payment_events(spark, data_dir))

@@ -97,11 +97,12 @@ def _burst_counter(window_micros: int, above: int):
         before = np.searchsorted(everything, times - window_micros, side="right")
         counts = upto - before
         hit = counts > above
-        latest = int(everything[-1])
-        state.update((everything[everything > latest - window_micros].tolist(),))
+        # Rows up to the watermark may still arrive, whatever the latest time seen.
+        latest, watermark = int(everything[-1]), state.getCurrentWatermarkMs()
+        state.update((everything[everything > watermark * 1000 - window_micros].tolist(),))
         # Evict once the watermark passes the user's last window; a timeout
         # may not lie behind the current watermark.
-        state.setTimeoutTimestamp(max(latest // 1000 + window_micros // 1000, state.getCurrentWatermarkMs() + 1))
+        state.setTimeoutTimestamp(max(latest // 1000 + window_micros // 1000, watermark + 1))
         if hit.any():
             out = pdf.loc[hit, ["user_id", "transaction_id", "event_time"]].copy()
             out["burst_count"] = counts[hit]
@@ -116,8 +117,8 @@ def trailing_minute_bursts(decoded: DataFrame, window_micros: int = 60_000_000,
 
     Each payment is counted against the user's payments seen so far with
     event time in ``(t - window, t]``, itself and repeats included. The state
-    per user is the event times of the last window only, evicted once the
-    watermark passes it; the stream must carry an event-time watermark.
+    per user is the event times from one window before the watermark on, all
+    that a row still to come can count; the stream must carry a watermark.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 

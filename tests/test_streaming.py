@@ -204,6 +204,34 @@ def test_late_row_report(spark, scratch):
     lateness.start_late_row_report(raw, f"{scratch}/report", f"{scratch}/ckpt", trigger=ONCE).awaitTermination()
     rows = lateness.read_late_rows(spark, f"{scratch}/report").collect()
     assert [(r.batch_id, r.user_id, r.dropped_in_batch) for r in rows] == [(3, "a", 1)]
+    assert rows[0].lost_rules == ["high_frequency", "location_anomaly", "country_anomaly"]
+
+
+def test_late_rows_count_while_their_window_is_open(spark, scratch):
+    """The watermark stands at 125 s: 121 s is behind it, but its minute is open; 110 s has lost its minute only."""
+    from payscreen.streaming import lateness
+
+    topic = TopicFolder(f"{scratch}/topic")
+    for b in [[_a(121)], [_a(185)], [_a(185)], [_a(121), _a(110)], [_a(2000, "z")], [_a(2001, "z")]]:
+        topic.add(b)
+    raw = read_stream(spark, Topic("landed", topic.folder), max_per_trigger=1)
+    lateness.start_late_row_report(raw, f"{scratch}/report", f"{scratch}/ckpt", trigger=ONCE).awaitTermination()
+    rows = lateness.read_late_rows(spark, f"{scratch}/report").collect()
+    assert [(r.event_time - T0.replace(tzinfo=None), r.lost_rules) for r in rows] == [(dt.timedelta(seconds=110), ["high_frequency"])]
+    counted = windows.user_minute_counts(screening.decoded_with_watermark(raw))
+    sinks.archive_stream(counted, f"{scratch}/out", f"{scratch}/counts", trigger=ONCE).awaitTermination()
+    kept = spark.read.parquet(f"{scratch}/out").where("user_id = 'a'").agg(F.sum("count")).first()[0]
+    assert kept == 4
+
+
+def test_a_payment_stamped_ahead_keeps_the_minute_before_it(spark, scratch):
+    topic = TopicFolder(f"{scratch}/topic")
+    for b in [[_a(0), _a(1), _a(2)], [_a(62)], [_a(3)]]:
+        topic.add(b)
+    decoded = screening.decoded_with_watermark(read_stream(spark, Topic("landed", topic.folder), max_per_trigger=1))
+    bursts = windows.trailing_minute_bursts(decoded)
+    sinks.archive_stream(bursts, f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE).awaitTermination()
+    assert [r.burst_count for r in spark.read.parquet(f"{scratch}/out").collect()] == [4]
 
 
 def test_live_trailing_bursts(spark, scratch):
