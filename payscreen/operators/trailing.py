@@ -229,3 +229,35 @@ def burst_sessions(tx: DataFrame, gap_micros: int = MINUTE_MICROS, small_amount:
         "small_payments",
         "total_amount",
     )
+
+
+def card_testing_cashouts(tx: DataFrame, window_micros: int = 60 * MINUTE_MICROS, small_amount: float = 5.0,
+                          large_amount: float = 1000.0, above: int = 3) -> DataFrame:
+    """Large payments after more than ``above`` tiny ones by the same user within the window before.
+
+    A tiny payment counts if it is earlier, by at most ``window``. Its number
+    comes from the bucketed sweep. The first of them is the earliest tiny
+    payment since the window's start: a running minimum backwards in time,
+    for which each bucket also holds the head of the next one.
+    """
+    bucket = 6 * window_micros
+    t = F.unix_micros("event_time")
+    tiny = (F.col("amount") > 0) & (F.col("amount") < small_amount)
+    large = F.col("amount") > large_amount
+    rows = tx.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull() & (tiny | large))
+    payload = ["transaction_id", "event_time", "amount", "currency", "location"]
+    counted = interval_coverage(
+        rows, ["user_id"], at=F.when(large, t), start=F.when(tiny, t + 1), end=F.when(tiny, t + window_micros + 1),
+        bucket_micros=bucket, payload=payload,
+    ).where(F.col("coverage") > above)
+
+    since = t - window_micros
+    hits = counted.select("user_id", _floor_div(since, bucket).alias("_b"), since.alias("_t"), F.struct(*payload, "coverage").alias("_hit"))
+    own = _floor_div(t, bucket)
+    copies = F.array_compact(F.array(own, F.when(F.pmod(t, F.lit(bucket)) < window_micros, own - 1)))
+    tests = rows.where(tiny).select("user_id", F.explode(copies).alias("_b"), t.alias("_t"), F.col("event_time").alias("_test"))
+    later = Window.partitionBy("user_id", "_b").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = hits.unionByName(tests, allowMissingColumns=True).withColumn("first_test", F.min("_test").over(later))
+    return found.where(F.col("_hit").isNotNull()).select(
+        "user_id", *[f"_hit.{c}" for c in payload], F.col("_hit.coverage").alias("test_payments"), "first_test"
+    )

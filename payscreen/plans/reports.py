@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.functions.codec import decode_alerts, decode_transactions_checked
-from payscreen.operators import places, reports, rules, trailing
+from payscreen.operators import currency, landing, places, reports, rules, trailing
 from payscreen.operators.components import shared_key_groups
 from payscreen.operators.dedup import dedup_messages
 from payscreen.operators.lookup import attach_country
@@ -205,9 +205,36 @@ def shared_transaction_id_groups(spark: SparkSession, data_dir: str) -> DataFram
     return shared_key_groups(tables.raw_payments(spark, data_dir), "user_id", "transaction_id")
 
 
+def card_testing_cashouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-value payments after a run of tiny ones by the same user, the usual course of a stolen card."""
+    use_utc(spark)
+    return trailing.card_testing_cashouts(tables.payments(spark, data_dir))
+
+
+def currency_normalised_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-value rule on amounts in US dollars, so that one threshold fits all currencies."""
+    use_utc(spark)
+    return currency.high_value_in_usd(tables.payments(spark, data_dir), tables.read_table(spark, data_dir, "fx_rates"))
+
+
 # Data quality
 
 
+def topic_landing_audit(spark: SparkSession, data_dir: str, gaps_path: str | None = None) -> DataFrame:
+    """Whether the landed dumps of both topics are complete.
+
+    The missing offsets, to be fetched anew, are written to ``gaps_path``, by
+    default a new folder under the checkpoint root.
+    """
+    use_utc(spark)
+    columns = ["topic", "kafka_partition", "kafka_offset"]
+    landed = tables.payment_events(spark, data_dir).select(columns).unionByName(tables.alert_messages(spark, data_dir).select(columns))
+    offsets = tables.materialize(landing.landed_offsets(landed), "landed_offsets")
+    path = gaps_path or work_path(spark, "offset_gaps")
+    landing.offset_gaps(offsets).write.mode("errorifexists").parquet(path)
+    return landing.landing_audit(offsets, spark.read.parquet(path))
+
+
 def payload_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
                        alerts_path: str | None = None) -> DataFrame:
     """Transaction messages that cannot be screened fully, with the first failing check.

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("payments", "payment_events", "alert_messages", "city_countries")
+TABLES = ("payments", "payment_events", "alert_messages", "city_countries", "fx_rates")
 
 
 class Rows:
