@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from payscreen.plans import behaviour, feed, reports
+from payscreen.plans import behaviour, feed, reports, screening
 from tests.compare import assert_same_rows
 from tests.reference_decode import decode_alert, decode_transaction, parse_object
 
@@ -255,3 +255,12 @@ def test_approximate_reports_within_bounds(spark, data_root, folder):
             below = sum(1 for x in a if x < v)
             at_or_below = sum(1 for x in a if x <= v)
             assert below <= (q + 0.005) * n and at_or_below >= (q - 0.005) * n
+
+
+def test_valid_messages_go_on_to_the_rules(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    quarantined = reports.payload_quarantine(spark, d, f"{scratch}/quarantine", f"{scratch}/alerts")
+    alerts = spark.read.parquet(f"{scratch}/alerts").where("fraud_type = 'high_value'")
+    valid = screening.decode_transactions(spark, d).where("user_id is not null and amount is not null and event_time is not null")
+    assert alerts.count() == valid.where("amount > 1000").count() > 0
+    assert quarantined.count() + valid.count() == spark.read.parquet(f"{d}/payment_events.parquet").count()
