@@ -34,16 +34,13 @@ def interval_coverage(
     end: Column | None,
     bucket_micros: int,
     payload: list[str],
-    keep_bucket: bool = False,
 ) -> DataFrame:
     """For each probe, how many intervals of the same key cover its time.
 
     Every row of ``rows`` may carry a probe (time ``at``, in microseconds) and
     an interval ``[start, end)`` (microseconds, at most ``bucket_micros``
     long). The result holds one row per probe: ``keys``, ``payload`` and
-    ``coverage``, the number of intervals with ``start <= at < end``; with
-    ``keep_bucket`` also ``bucket``, the probe's time bucket, so a later step
-    partitioned by key and bucket reuses this partitioning without a shuffle.
+    ``coverage``, the number of intervals with ``start <= at < end``.
 
     Rows are partitioned by key and bucket only; an interval that crosses a
     bucket boundary is split in two, so no partition needs data from another.
@@ -94,8 +91,7 @@ def interval_coverage(
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     swept = exploded.withColumn("coverage", F.sum("delta").over(w))
-    extra = ["bucket"] if keep_bucket else []
-    return swept.where(F.col("kind") == F.lit(1)).select(*keys, *extra, *payload, F.col("coverage").cast("long"))
+    return swept.where(F.col("kind") == F.lit(1)).select(*keys, *payload, F.col("coverage").cast("long"))
 
 
 def trailing_counts(
@@ -162,69 +158,56 @@ def trailing_distinct(
     )
 
 
-def burst_sessions(tx: DataFrame, gap_micros: int = MINUTE_MICROS, small_amount: float = 5.0, min_payments: int = 2,
-                   bucket_micros: int | None = None) -> DataFrame:
+def with_episode(parts: DataFrame, gap_micros: int) -> DataFrame:
+    """Add ``_episode``, the time at which the episode of each part begins.
+
+    ``parts`` holds a user's events gathered by time buckets no longer than
+    ``gap``, with ``_first`` and ``_last`` in microseconds. Events in one bucket
+    are never further apart than ``gap``, so a bucket belongs to one episode
+    whole. Parts per user are bounded by the time span, not by the events: this
+    is what makes a window over all of a busy user's parts affordable.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("_first")
+    before = F.lag("_last").over(in_order)
+    begins = F.when(before.isNull() | (F.col("_first") - before > gap_micros), F.col("_first"))
+    return parts.withColumn("_begins", begins).withColumn("_episode", F.max("_begins").over(in_order)).drop("_begins")
+
+
+def burst_sessions(tx: DataFrame, gap_micros: int = MINUTE_MICROS, small_amount: float = 5.0, min_payments: int = 2) -> DataFrame:
     """Activity sessions of two or more payments, with their size and spend.
 
-    Rows sorted by event time form one session while consecutive gaps are at
-    most ``gap``. A row starts a session when no row of the same user lies in
-    ``[t - gap, t)``, found with the bucketed sweep. Within each (user,
-    bucket) partition the rows are then folded into fragments, one per
-    session start in the bucket plus one for the rows before the first start
-    (the continuation of a session from an earlier bucket). The fragment
-    aggregate needs no new shuffle, since the rows are already partitioned by
-    (user, bucket). Only the fragment table, whose size per user is bounded
-    by the time span, is carried across buckets (each continuation takes the
-    latest start before its bucket) and merged into sessions, so even an
-    unbroken session of a very busy user is summed in parallel.
+    A user's payments form one session while each follows the one before by at
+    most ``gap``. They are summed per user and time bucket first, then the
+    buckets are joined into sessions, so even an unbroken session of a very
+    busy user is summed in parallel.
     """
-    bucket = bucket_micros or 10 * gap_micros
+    t = F.unix_micros("event_time")
     rows = tx.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    t = F.unix_micros(F.col("event_time"))
     amount = F.when(~F.isnan("amount"), F.col("amount"))
-    probes = interval_coverage(
-        rows.withColumns({"_t": t, "_amount": amount}),
-        ["user_id"],
-        at=F.col("_t"),
-        start=F.col("_t") + F.lit(1),
-        end=F.col("_t") + F.lit(gap_micros + 1),
-        bucket_micros=bucket,
-        payload=["_t", "location", "_amount"],
-        keep_bucket=True,
-    )
-    flagged = probes.withColumn("_start", F.when(F.col("coverage") == F.lit(0), F.col("_t")))
-    w_local = Window.partitionBy("user_id", "bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = flagged.withColumn("_local", F.max("_start").over(w_local))
-    fragments = local.groupBy("user_id", "bucket", "_local").agg(
-        F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
+    parts = rows.groupBy("user_id", _floor_div(t, gap_micros).alias("_bucket")).agg(
+        F.min(t).alias("_first"),
+        F.max(t).alias("_last"),
         F.count(F.lit(1)).alias("_n"),
         F.collect_set("location").alias("_places"),
-        F.count(F.when(F.col("_amount") < F.lit(small_amount), F.lit(1))).alias("_small"),
-        F.sum("_amount").alias("_sum"),
+        F.count(F.when(amount < small_amount, F.lit(1))).alias("_small"),
+        F.sum(amount).alias("_sum"),
     )
-    # A continuation takes the latest start of an earlier bucket. Sessions
-    # are separated by more than ``gap``, so a user has at most one fragment
-    # per ``gap`` of time plus one per bucket: this per-user window is
-    # bounded by the time span, not by the number of payments.
-    w_carry = Window.partitionBy("user_id").orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
-    keyed = fragments.withColumn("_session", F.coalesce(F.col("_local"), F.max("_local").over(w_carry)))
-    # One row per fragment and place, so that no row ever gathers the places of
-    # a long session; the fragment's sums ride on its first place only.
-    by_place = keyed.select("*", F.posexplode_outer("_places").alias("_pos", "_place"))
+    # One row per bucket and place, so that no row ever gathers the places of
+    # a long session; the bucket's sums ride on its first place only.
+    by_place = with_episode(parts, gap_micros).select("*", F.posexplode_outer("_places").alias("_pos", "_place"))
     first = F.coalesce(F.col("_pos"), F.lit(0)) == F.lit(0)
-    sessions = by_place.groupBy("user_id", "_session").agg(
+    sessions = by_place.groupBy("user_id", "_episode").agg(
         F.max("_last").alias("_end"),
         F.sum(F.when(first, F.col("_n"))).alias("payments"),
         F.count_distinct("_place").alias("locations"),
-        F.sum(F.when(first, F.col("_small"))).cast("long").alias("small_payments"),
+        F.sum(F.when(first, F.col("_small"))).alias("small_payments"),
         F.sum(F.when(first, F.col("_sum"))).alias("total_amount"),
     )
     return sessions.where(F.col("payments") >= F.lit(min_payments)).select(
         "user_id",
-        F.timestamp_micros(F.col("_session")).alias("session_start"),
-        F.timestamp_micros(F.col("_end")).alias("session_end"),
-        F.col("payments").cast("long"),
+        F.timestamp_micros("_episode").alias("session_start"),
+        F.timestamp_micros("_end").alias("session_end"),
+        "payments",
         "locations",
         "small_payments",
         "total_amount",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.functions.codec import encode_alerts, encode_transactions
-from payscreen.operators import rules
+from payscreen.operators import missed, rules
 from payscreen.session import use_utc, work_path
 from payscreen.sources import sinks, tables
 from payscreen.sources.topic import Topic, read_batch, write_batch
@@ -62,3 +64,31 @@ def transaction_replay_publish(spark: SparkSession, data_dir: str, topic: Topic
     write_batch(encode_transactions(tables.raw_payments(spark, data_dir)), target)
     published = read_batch(spark, target)
     return published.select(F.col("msg_key").alias("key"), "value")
+
+
+def late_message_missed_alerts(spark: SparkSession, data_dir: str, archive_path: str | None = None,
+                               checkpoint: str | None = None, alert_topic: Topic | None = None) -> DataFrame:
+    """Windowed alerts that live screening missed because messages came too late, delivered after the fact.
+
+    Meant for every night, over the landed topic. ``archive_path`` and its
+    paired ``checkpoint`` name an archive of batch appends; alerts that it
+    already holds are not delivered again. They are published before they are
+    archived: a run that breaks off in between publishes them once more, and
+    loses none.
+    """
+    use_utc(spark)
+    root = work_path(spark, "missed_alerts")
+    path, checkpoint = archive_path or f"{root}/archive", checkpoint or f"{root}/checkpoint"
+    decoded = tables.materialize(tables.decoded_payment_events(spark, data_dir), "decoded_topic")
+    found = tables.materialize(missed.missed_alerts(decoded, tables.city_countries(spark, data_dir)), "missed_alerts")
+
+    alerts = sinks.with_alert_date(missed.as_combined_alerts(found))
+    sinks.archive_staged(alerts, path, checkpoint)
+    if sinks.exists(spark, path):
+        known = spark.read.schema(alerts.schema).parquet(path).alias("known")
+        same = [F.col(f"known.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ("fraud_type", "user_id", "window_start")]
+        alerts = alerts.alias("new").join(known, same, "left_anti")
+    new = tables.materialize(alerts, "undelivered_alerts")
+    write_batch(encode_alerts(new), alert_topic or Topic("jsonl", f"{root}/alert_topic"))
+    sinks.append_batch_to_archive(new, path, checkpoint, batch_id=uuid.uuid4().hex)
+    return found.select("fraud_type", "user_id", "window_start", "timely_count", "full_count", "reason")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.functions.codec import decode_alerts, decode_transactions_checked
-from payscreen.operators import currency, landing, places, reports, rules, trailing
+from payscreen.operators import currency, incidents, landing, places, reports, rules, trailing
 from payscreen.operators.components import shared_key_groups
 from payscreen.operators.dedup import dedup_messages
 from payscreen.operators.lookup import attach_country
@@ -48,6 +48,18 @@ def payment_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing.burst_sessions(tables.payments(spark, data_dir))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, unplaced_path: str | None = None) -> DataFrame:
+    """The alerts of all rules over the history, merged into one incident per user and episode.
+
+    Alerts without a user or a time belong to none. They are written to a table
+    of their own at ``unplaced_path``, by default a new one under the checkpoint root.
+    """
+    use_utc(spark)
+    alerts = tables.materialize(_history_alerts(spark, data_dir), "history_alerts")
+    alerts.where(~incidents.has_incident()).write.parquet(unplaced_path or work_path(spark, "alerts_without_incident"))
+    return incidents.alert_incidents(alerts)
+
+
 # Alert topic reports
 
 

@@ -58,7 +58,8 @@ def console_stream(alerts: DataFrame, checkpoint: str, query_name: str | None =
     return writer.start()
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -135,10 +136,16 @@ def append_batch_to_archive(
     again, under the same checkpoint, adds nothing; a run that failed half
     way is completed by the next call.
     """
+    write_once(alerts, f"{checkpoint}/staged/batch={batch_id}")
+    archive_staged(alerts, path, checkpoint, partition_by)
+
+
+def archive_staged(alerts: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ("alert_date",)) -> None:
+    """Move every landed batch that the archive lacks into it; ``alerts`` gives their columns."""
     spark = alerts.sparkSession
     staged_root = f"{checkpoint}/staged"
-    batch_dir = f"{staged_root}/batch={batch_id}"
-    write_once(alerts, batch_dir)
+    if not exists(spark, staged_root):
+        return
     landed = spark.readStream.schema(alerts.schema).option("recursiveFileLookup", "false").parquet(f"{staged_root}/*/*/")
     attempt = F.regexp_extract(F.col("_metadata.file_path"), "attempt=[0-9a-f]+", 0)
     landed = landed.where(~attempt.isin(failed_attempts(spark, staged_root)))
