@@ -5,6 +5,10 @@ Uses the alternating large-star / small-star rounds of Kiveris et al.,
 group-by and a join over the edge list; nothing is collected to the driver
 except one boolean per round, and lineage is cut with a reliable checkpoint
 each round so a lost executor recomputes one round, not the whole history.
+
+What joins the edges is stored first. A fresh aggregate on the join's key would
+tie the join to its partitioning, and a node with very many edges to one task;
+against a stored table, adaptive execution can split them.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ def _dedup(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    mins = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    mins = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")).checkpoint()
     # Every larger neighbour of a node is re-linked to the node's smallest neighbour.
     out = both.where(F.col("b") > F.col("a")).join(mins, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _dedup(out)
@@ -29,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     directed = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    mins = directed.groupBy("a").agg(F.min("b").alias("m"))
+    mins = directed.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
     joined = directed.join(mins, "a")
     # A node and its smaller neighbours are all linked to the smallest of them.
     out = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
@@ -41,11 +45,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge points from a larger node to a root (a node that
     is never a source): each component is then a star around its minimum."""
-    oriented_ok = edges.where(F.col("a") <= F.col("b")).limit(1).count() == 0
-    if not oriented_ok:
+    if not edges.where(F.col("a") <= F.col("b")).isEmpty():
         return False
-    sources = edges.select(F.col("a").alias("b")).distinct()
-    return edges.join(sources, "b", "left_semi").limit(1).count() == 0
+    sources = edges.select("a").distinct()
+    targets = edges.select(F.col("b").alias("a")).distinct()
+    return targets.join(sources, "a", "left_semi").isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -84,10 +88,10 @@ def shared_key_groups(rows: DataFrame, node: str, key: str) -> DataFrame:
     per_key = pairs.groupBy("k").agg(F.min("n").alias("root"), F.count(F.lit(1)).alias("nodes"))
     checkpoint_root(rows.sparkSession)
     # Both the edges and the counts below read the shared pairs.
-    shared = pairs.join(per_key.where(F.col("nodes") >= 2), "k").checkpoint()
+    shared = pairs.join(per_key.where(F.col("nodes") >= 2).checkpoint(), "k").checkpoint()
     edges = shared.where(F.col("n") != F.col("root")).select(F.col("n").alias("a"), F.col("root").alias("b"))
     labels = connected_components(edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).checkpoint()
     shared_ids = shared.groupBy("n").agg(F.count(F.lit(1)).alias("shared_ids"))
     out = labels.join(sizes, "component").join(shared_ids, labels["node"] == shared_ids["n"])
     return out.select(

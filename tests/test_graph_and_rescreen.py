@@ -9,7 +9,9 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from payscreen.operators import components
 from payscreen.plans import reports, screening
 from payscreen.plans.sql import reference_queries
 from tests.compare import assert_same_rows, duckdb_rows
@@ -107,3 +109,24 @@ def test_delivery_reconciliation(spark, data_root, folder):
                   for r in reports.alert_delivery_reconciliation(spark, d).collect())
     assert got == want
 
+
+
+def test_edges_of_a_busy_node_are_split_over_tasks(spark):
+    hub = spark.range(1, 200_001).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        linked = components._large_star(hub.repartition(16).checkpoint())
+        assert len(linked.collect()) == 200_000
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
