@@ -7,12 +7,16 @@ agree in a register as often as their probability Jaccard similarity says.
 Texts that agree in all registers of some band are compared in full.
 
 Texts with the same words count as one. In each bucket of a band, every text is
-compared with three leaders: the member that meets most others over all bands,
-which in a group of edited copies is the text closest to the original, and
-two arbitrary ones. Buckets of up to four are thus compared whole, and large
-ones cost a few comparisons per member instead of all pairs. Groups are the
-connected components, so a pair is missed only if no leader in any of its
-common buckets connects it.
+first compared with up to three leaders: the member that meets most others over
+all bands, which in a group of edited copies is the text closest to the
+original, and two arbitrary ones. That connects large groups of copies at a few
+comparisons per member.
+
+Members of a bucket may then still be apart. Two similar texts share one of
+their rarest runs, since either can miss only a small part of the other's. So
+the texts of such buckets meet again by their rarest runs, and all that meet
+without being connected are compared. What many unlike texts have in common, a
+line that is everywhere, is never among the rarest runs of most of them.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ RUN = 5
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 BLOCK = 1024
+COMMON = 1 << 18
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 62, RUN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -110,6 +115,75 @@ def _similar(least: float):
     return compare
 
 
+def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The nodes of up to BLOCK texts, their distinct runs by text, and where each text's runs begin."""
+    for batch in batches:
+        for begin in range(0, len(batch), BLOCK):
+            part = batch.slice(begin, BLOCK)
+            found = split_words(*utf8(part.column(1)), ALPHANUMERIC)
+            runs = np.unique(word_runs(found.hashes, found.bounds))
+            bounds = np.searchsorted(runs >> np.uint64(48), np.arange(len(part) + 1, dtype=np.uint64))
+            yield part.column(0), (runs & np.uint64((1 << 48) - 1)).view(np.int64), bounds
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs that several texts of a block hold, and how many do."""
+    for _, runs, _ in _text_runs(batches):
+        each, counts = np.unique(runs, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(each[counts > 1]), pa.array(counts[counts > 1])], ["run", "n"])
+
+
+def _rarest_runs(texts: DataFrame, least: float) -> DataFrame:
+    """For each ``node``, as many of its rarest runs as a text similar to it can't all miss.
+
+    ``size`` is the text's number of runs, ``rest`` how many of them are no rarer than this one.
+
+    Any order of the runs that is the same for all texts finds every similar
+    pair; going by how common they are only keeps unlike texts apart. So it
+    does no harm that only the most common runs are told from the others.
+    """
+    common = texts.mapInArrow(_repeated, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    common = common.orderBy(F.desc("n"), "run").limit(COMMON).toPandas().sort_values("run")
+    shared = texts.sparkSession.sparkContext.broadcast((common["run"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = shared.value
+        for nodes, runs, bounds in _text_runs(batches):
+            sizes = np.diff(bounds)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.minimum(np.searchsorted(known, runs), max(len(known) - 1, 0))
+            often = np.where(known[at] == runs, counts[at], 0) if len(known) else np.zeros(len(runs), np.int64)
+            order = np.lexsort((runs, often, text))
+            enough = sizes - np.ceil(least * sizes - 1e-9).astype(np.int64) + 1
+            place = np.arange(len(runs)) - bounds[:-1][text]
+            first = place < enough[text]
+            own = text[first]
+            columns = [nodes.take(pa.array(own)), pa.array(runs[order[first]]), pa.array(sizes[own]), pa.array(sizes[own] - place[first])]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "run", "size", "rest"])
+
+    return texts.mapInArrow(choose, "node binary, run long, size long, rest long")
+
+
+def _unconnected(shared: DataFrame, labels: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs of nodes that may be similar, are in different components and weren't compared with leaders; stored."""
+    # In buckets of up to three, the leaders have met everyone.
+    placed = shared.where("n > 3").join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    placed = materialize(placed, "placed-texts")
+    apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
+    open_nodes = materialize(placed.join(apart, "bucket").select("node", "component").distinct(), "unconnected-texts")
+    runs = _rarest_runs(materialize(texts.join(open_nodes, "node").select("node", "text"), "unconnected-texts"), least)
+    runs = materialize(runs.join(open_nodes, "node"), "rarest-runs")
+    # Members of a run's largest component needn't meet each other, only the others.
+    parts = runs.groupBy("run", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("run").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    split = materialize(runs.join(materialize(largest.where("parts > 1").drop("parts"), "split-runs"), "run"), "split-runs")
+    others = split.where("component <> largest").select("run", *(F.col(c).alias(f"x_{c}") for c in ("node", "component", "size", "rest")))
+    # From the rarest run that two similar texts share, both go on long enough to hold all that they must share.
+    enough = F.least("rest", "x_rest") >= least / (1 + least) * (F.col("size") + F.col("x_size")) - 1e-6
+    met = split.join(others, "run").where(enough & F.expr("component <> x_component and (component = largest or node < x_node)"))
+    return materialize(met.select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct(), "text-pairs")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar, stored."""
     one, other = (texts.select(F.col("node").alias(n), F.col("text").alias(f"{n}_text")) for n in ("a", "b"))
@@ -143,7 +217,11 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, key: str = "doc_id
     wanted = nodes.join(shared.select("node").distinct(), "node").select(F.col("class_id").alias("id"), "node")
     found = narrow.join(wanted, "id").select("node", "text")
     texts = materialize(found.mapInArrow(_same_words, "node binary, text string").dropDuplicates(["node"]), "candidate-texts")
-    labels = materialize(connected_components(_links(pairs, texts, least)), "text-groups")
+    links = _links(pairs, texts, least)
+    labels = materialize(connected_components(links), "text-groups")
+    more = _links(_unconnected(shared, labels, texts, least), texts, least)
+    if not more.isEmpty():
+        labels = materialize(connected_components(links.unionByName(more)), "text-groups")
     grouped = nodes.select("node", "class_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("class_id").alias("group_id"))
     named = grouped.join(firsts, "component").select(F.col("node").alias("known"), "class_id", "group_id")

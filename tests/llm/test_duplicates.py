@@ -41,6 +41,22 @@ def test_texts_group_as_brute_force_says(spark):
     assert all(r.kept == (i == r.group_id) for i, r in out.items())
 
 
+def test_copies_are_found_among_many_texts_with_one_long_line(spark):
+    draw = random.Random(5)
+    some = lambda n: [f"w{draw.randint(0, 99999)}" for _ in range(n)]
+    line, texts = some(104), []
+    for i in range(400):
+        own = some(14)
+        texts.append(line + own)
+        if i % 20 == 0:
+            texts.append(line + own[:7] + some(7))
+    runs = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    linked = [(i, j) for i, a in enumerate(runs) for j, b in enumerate(runs[:i]) if len(a & b) >= 0.8 * len(a | b)]
+    assert len(linked) == 20
+    out = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")).collect()
+    assert {r.doc_id: r.group_id for r in out} == _groups(range(len(texts)), linked)
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "?!"), (6, "one two"), (6, "one two"), (6, "three"), (None, "One, two"), (None, "alone")]
     out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
