@@ -1,9 +1,10 @@
 """Near-duplicate texts by ProbMinHash, banding and exact verification.
 
-A text is the set of its runs of five words, weighted by how often each
-occurs. Every run sends arrivals of a Poisson process, as fast as it is
-heavy, to random registers, and a register keeps its first arrival. Two texts
-agree in a register as often as their probability Jaccard similarity says.
+A text is the set of its runs of five words. Every run sends arrivals of a
+Poisson process, as fast as it is heavy, to random registers, and a register
+keeps its first arrival. Two texts agree in a register as often as their
+probability Jaccard similarity says. All runs weigh the same, however often a
+text repeats them, so this is the share of distinct runs that is verified.
 Texts that agree in all registers of some band are compared in full.
 
 Texts with the same words count as one. In each bucket of a band, every text is
@@ -85,8 +86,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, texts = batch.column(0).slice(begin, BLOCK), batch.column(1).slice(begin, BLOCK)
             data, offsets = utf8(texts)
             found = split_words(data, offsets, ALPHANUMERIC)
-            runs, counts = np.unique(word_runs(found.hashes, found.bounds), return_counts=True)
-            registers = prob_min_hash(runs, counts.astype(np.float64), len(texts)).reshape(-1, BANDS, ROWS)
+            runs = np.unique(word_runs(found.hashes, found.bounds))
+            registers = prob_min_hash(runs, np.ones(len(runs)), len(texts)).reshape(-1, BANDS, ROWS)
             bands = mixed((registers * _FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
             nodes = []
             for i, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):

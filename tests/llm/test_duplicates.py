@@ -57,6 +57,13 @@ def test_copies_are_found_among_many_texts_with_one_long_line(spark):
     assert {r.doc_id: r.group_id for r in out} == _groups(range(len(texts)), linked)
 
 
+def test_a_line_repeated_many_times_hides_no_copy(spark):
+    texts = [" ".join(f"t{k}w{i}" for i in range(104)) for k in range(5)]
+    rows = [(k, t) for k, t in enumerate(texts)] + [(k + 5, t + " buy this now" * 200) for k, t in enumerate(texts)]
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.group_id for r in out} == {i: i % 5 for i in range(10)}
+
+
 def test_odd_texts(spark):
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "?!"), (6, "one two"), (6, "one two"), (6, "three"), (None, "One, two"), (None, "alone")]
     out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
