@@ -1,7 +1,9 @@
 """Log-likelihood of whole texts under a gated recurrent language model.
 
-Word counts cover the whole training corpus and stay distributed. The
-recurrent network sees the most frequent words by themselves and the others
+Word counts cover the whole training corpus and stay distributed. So does the
+recurrent network's training: it starts from weights fitted to a few texts,
+then every partition learns from all of its texts, and the weights are averaged.
+The network sees the most frequent words by themselves and the others
 by their frequency band. Its output is factored: first the word's class, then
 the word within the class. Within bands, and for the rare words beyond them,
 a word's share of the counts decides, so every word has a probability.
@@ -10,6 +12,7 @@ a word's share of the counts decides, so every word has a probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +31,8 @@ FREQUENT = 1 / (1 << 21)
 CLASS_SIZE, CLASSES, BANDS = 32, 48, 4
 HIDDEN = 32
 ROWS = 4096
+#: How often the partitions' weights are averaged, and in how many parts they travel.
+ROUNDS, PARTS = 2, 16
 
 
 class Vocabulary(NamedTuple):
@@ -169,19 +174,22 @@ class Network:
                     down[rows] += chances @ w["word"][own]
         return out, down
 
-    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 16, least_steps: int = 800, rate: float = 0.01) -> None:
+    def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 16, epochs: int = 2, least_steps: int = 800, rate: float = 0.01) -> None:
         """Truncated backpropagation: the state runs on from window to window, the gradient doesn't.
 
-        The texts are gone through twice, and small samples as often as ``least_steps`` asks.
+        The texts are gone through ``epochs`` times, and small samples as often as ``least_steps`` asks.
+        The last window is filled up with the first texts, so that no word is left out.
         """
         flat = np.concatenate([*texts, []]).astype(np.int64)
+        if not len(flat):
+            return
         first = np.zeros(len(flat) + 1, bool)
         first[np.cumsum([0, *map(len, texts)])] = True
-        length = len(flat) // streams
-        flat, first = flat[: length * streams].reshape(streams, -1).T, first[: length * streams].reshape(streams, -1).T
+        length = -(-len(flat) // (streams * window)) * window
+        flat, first = (np.resize(x, (streams, length)).T for x in (flat, first[:-1]))
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        epochs = max(2, least_steps // max(1, length // window)) if length >= window else 0
-        steps, total = 0, max(1, epochs * (length // window))
+        epochs = max(epochs, least_steps // (length // window))
+        steps, total = 0, epochs * (length // window)
         for _ in range(epochs):
             state = np.zeros((streams, HIDDEN), np.float32)
             for begin in range(0, length - window + 1, window):
@@ -194,16 +202,19 @@ class Network:
                     kept.append(parts)
                 part = flat[begin : begin + window]
                 down = self.predict(np.concatenate(states), part.ravel(), slopes)[1].reshape(window, streams, HIDDEN)
-                after = np.zeros((streams, HIDDEN), np.float32)
+                after, given = np.zeros((streams, HIDDEN), np.float32), []
                 for t in range(window - 1, -1, -1):
                     update, reset, candidate, own = kept[t]
                     inner = after * (1 - update) * (1 - candidate**2)
                     gates = np.concatenate((after * (states[t] - candidate) * update * (1 - update), inner * own * reset * (1 - reset)), axis=1)
-                    np.add.at(slopes["input"], part[t], np.concatenate((gates, inner), axis=1))
+                    given.append(np.concatenate((gates, inner), axis=1))
                     recurrent = np.concatenate((gates, inner * reset), axis=1)
                     slopes["state"] += states[t].T @ recurrent
                     after = after * update + recurrent @ self.weights["state"].T + down[t]
                     after = np.where(first[begin + t][:, None], np.float32(0), after)
+                order = np.argsort(part[::-1].ravel(), kind="stable")
+                ids, at = np.unique(part[::-1].ravel()[order], return_index=True)
+                slopes["input"][ids] = np.add.reduceat(np.concatenate(given)[order], at)
                 steps += 1
                 for k, slope in slopes.items():
                     slope /= window * streams
@@ -245,23 +256,65 @@ class Network:
         return result
 
 
+def _encoded(batch: pa.RecordBatch, known: Vocabulary) -> list[np.ndarray]:
+    """The input ids of each text in the first column."""
+    words, bounds = tokens(batch.column(0))
+    return np.split(_look_up(words, known)[1].astype(np.int32), bounds[1:-1]) if len(batch) else []
+
+
+def _weighted_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the ``weights`` of each ``part``, each times its ``tokens``."""
+    sums: dict[int, list] = {}
+    for batch in batches:
+        for part, count, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            held = sums.setdefault(part, [0, 0.0])
+            held[0] += count
+            held[1] = held[1] + count * np.frombuffer(own, np.float32).astype(np.float64)
+    columns = [pa.array(list(sums), pa.int32()), pa.array([n for n, _ in sums.values()], pa.int64()), pa.array([x.tobytes() for _, x in sums.values()], pa.binary())]
+    yield pa.RecordBatch.from_arrays(columns, ["part", "tokens", "weights"])
+
+
+def _learn_everywhere(texts: DataFrame, known: Vocabulary, network: Network) -> None:
+    """Every partition goes on from the same weights with all of its texts; the network gets the mean by tokens."""
+    shared = texts.sparkSession.sparkContext.broadcast((known, network))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, count = deepcopy(shared.value[1]), 0
+        for batch in _slices(batches):
+            inputs = _encoded(batch, shared.value[0])
+            own.train(inputs, streams=256, epochs=1, least_steps=0, rate=0.002)
+            count += sum(map(len, inputs))
+        if count:
+            parts = [x.tobytes() for x in np.array_split(np.concatenate([w.ravel() for w in own.weights.values()]), PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([count] * PARTS, pa.int64()), pa.array(parts, pa.binary())], ["part", "tokens", "weights"])
+
+    kind = "part int, tokens long, weights binary"
+    sums = texts.mapInArrow(learn, kind).repartition("part").mapInArrow(_weighted_sums, kind).collect()
+    if not sums:
+        return
+    flat = np.concatenate([np.frombuffer(r.weights) / r.tokens for r in sorted(sums, key=lambda r: r.part)]).astype(np.float32)
+    cuts = np.cumsum([w.size for w in network.weights.values()])[:-1]
+    network.weights = {k: x.reshape(w.shape) for (k, w), x in zip(network.weights.items(), np.split(flat, cuts), strict=True)}
+
+
 def train(texts: DataFrame, known: Vocabulary, sampled: int = 3000, longest: int = 20_000, text: str = "text") -> Network:
-    """A network trained on up to ``sampled`` of the texts, the same ones on every run.
+    """A network trained on all texts, whatever their length.
 
-    Only the weights come from a sample, at most ``longest`` characters a
-    text; ``known`` covers the whole corpus.
+    Up to ``sampled`` texts, by their first ``longest`` characters, give the
+    weights to start from, since averages need partitions that start alike.
     """
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            words, bounds = tokens(batch.column(0))
-            inputs = _look_up(words, shared.value)[1].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array([inputs[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["inputs"])
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in _encoded(batch, shared.value)], pa.binary())], ["inputs"])
 
-    chosen = smallest_hashes(texts.select(F.col(text).alias("text")).where(F.length("text") <= longest), "text", sampled)
+    every = texts.select(F.col(text).alias("text"))
+    chosen = smallest_hashes(every.where("text is not null"), "text", sampled).select(F.substring("text", 1, longest).alias("text"))
     network = Network(known.words)
     network.train([np.frombuffer(r.inputs, np.int32) for r in chosen.mapInArrow(encode, "inputs binary").orderBy("inputs").collect()])
+    for k in range(ROUNDS):
+        _learn_everywhere(every.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k), known, network)
     return network
 
 

@@ -146,6 +146,22 @@ def test_likelihoods_count_exactly_and_beat_word_counts(spark):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_long_texts_and_every_partition_teach_the_network(spark):
+    draw = random.Random(12)
+    short = [" ".join(draw.choice("abcdef") for _ in range(40)) for _ in range(200)]
+    # Only texts of over 20,000 characters tell that these words come in turn.
+    long = [" ".join("uvwxyz"[i % 6] for i in range(12_000 + n)) for n in range(20)]
+    table = spark.createDataFrame([(t,) for t in short + long], "text string").repartition(2)
+    known = language_model.vocabulary(language_model.word_counts(table))
+    words, bounds = language_model.tokens(pa.array(["u v w x y z " * 20]))
+    score = lambda network: network.score(language_model._look_up(words, known)[1], bounds)[0] / len(words)
+    assert score(language_model.train(table, known)) > np.log(1 / 6)
+    network = language_model.Network(known.words)
+    before = score(network)
+    language_model._learn_everywhere(table, known, network)
+    assert score(network) > before
+
+
 def test_texts_share_one_unit_of_probability():
     network = language_model.Network(70)
     states = np.random.default_rng(1).normal(size=(3, language_model.HIDDEN)).astype(np.float32)
