@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.llm import decontamination, language_id, language_model, near_duplicates, packing, quality, sharding, toxicity, url_rules, vector_duplicates
+from payscreen.llm import (
+    decontamination, language_id, language_model, main_text, near_duplicates, packing, phrases,
+    quality, resampling, sharding, toxicity, url_rules, vector_duplicates,
+)
 from payscreen.llm.sampling import bucket, labelled_sample
 from payscreen.sources.tables import read_table
 
@@ -122,3 +125,21 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = bucket(F.col("doc_id"), 5) == 1
     scored = language_model.log_likelihood(documents.select("doc_id", held_out.alias("held_out"), "text"), ~F.col("held_out"))
     return scored.select("document.doc_id", "document.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most, with the counts that show it."""
+    return phrases.collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each crawled page as plain text."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = main_text.main_text(pages, main_text.train(pages))
+    return found.select("page.page_id", "page.url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return resampling.resample(documents.select("doc_id", "text"), benchmark.select("text"))
