@@ -31,7 +31,7 @@ INSIDE = ~ENDS
 INSIDE[[9, 32]] = False
 #: The filter has 2 to this power bits, 8 MB.
 FILTER_BITS = 26
-BLOCK = 2048
+BLOCK = 512
 SALTS = 64
 
 
