@@ -56,7 +56,8 @@ class Block:
         self.languages, self.language = spoken.dictionary, spoken.indices.to_numpy()[text]
         names = split_words(*utf8(self.languages), np.ones(256, bool))
         seeds = np.zeros(len(self.languages), np.uint64)
-        seeds[np.diff(names.bounds) > 0] = names.hashes
+        # Mixed once more, so that a word spelled like its language doesn't cancel it out.
+        seeds[np.diff(names.bounds) > 0] = mixed(names.hashes + np.uint64(1))
         # Both numbers only grow, so their sum changes wherever a text or a piece ends.
         piece = np.cumsum(ENDS[data], dtype=np.int32)[self.found.starts] + text if len(text) else text
         key = mixed(self.found.hashes ^ seeds[self.language])

@@ -39,9 +39,10 @@ def every_phrase(rows, least, longest, most, covered=100):
 def test_collocations_equal_those_of_a_full_count(spark, least, longest, most, covered):
     draw = random.Random(least)
     words = ["ka", "to", "Mi", "re", "é", "do", "ka.", "to,", "so"]
-    rows = [(" ".join(draw.choices(words, [9, 7, 5, 4, 3, 2, 2, 1, 1], k=draw.randint(0, 40))), draw.choice(["aa", "bb", None])) for _ in range(150)]
+    rows = [(" ".join(draw.choices(words, [9, 7, 5, 4, 3, 2, 2, 1, 1], k=draw.randint(0, 40))), draw.choice(["ka", "to", None])) for _ in range(150)]
+    # Languages are named like words here, which must not mix their counts.
     # Repeats within a single text are what a sample of texts misses.
-    rows += [("lone words stand here. " * 50, "aa"), *((t, "bb") for t in ODD), *[("many copies of one text", "")] * 60]
+    rows += [("lone words stand here. " * 50, "ka"), *((t, "to") for t in ODD), *[("many copies of one text", "")] * 60]
     table = spark.createDataFrame([(*r, 1) for r in rows], "text string, lang string, n int")
     got = phrases.collocations(table, most, least, longest, covered)
     assert sorted(map(tuple, got.collect())) == every_phrase(rows, least, longest, most, covered)
