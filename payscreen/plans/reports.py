@@ -10,6 +10,7 @@ from payscreen.operators import currency, incidents, landing, places, reports, r
 from payscreen.operators.components import shared_key_groups
 from payscreen.operators.dedup import dedup_messages
 from payscreen.operators.lookup import attach_country
+from payscreen.operators.risk import shared_key_risk
 from payscreen.session import use_utc, work_path
 from payscreen.sources import tables
 
@@ -217,6 +218,12 @@ def shared_transaction_id_groups(spark: SparkSession, data_dir: str) -> DataFram
     return shared_key_groups(tables.raw_payments(spark, data_dir), "user_id", "transaction_id")
 
 
+def shared_id_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of users linked by shared transaction ids, spread from those with alerts, to find their accomplices."""
+    use_utc(spark)
+    return shared_key_risk(tables.raw_payments(spark, data_dir), _history_alerts(spark, data_dir))
+
+
 def card_testing_cashouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value payments after a run of tiny ones by the same user, the usual course of a stolen card."""
     use_utc(spark)
