@@ -27,23 +27,41 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+#: A key that ends the array each message is read in.
+_END = "_end_of_message"
+
+
+def _quoted_numbers(text: Column, schema: T.StructType) -> Column:
+    """Put number literals of string fields in quotes, so that ``1.10`` stays ``1.10``.
+
+    Quotes within JSON strings are escaped, so only keys match. What isn't a
+    valid number, such as ``01``, stays as it is and fails to parse.
+    """
+    names = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, rf'"({names})"(\s*:\s*)({number})(?=\s*[,}}])', '"$1"$2"$3"')
+
+
 def _parse_once(raw: DataFrame, keep: tuple[str, ...], schema: T.StructType, text: Column) -> DataFrame:
     """Parse ``text`` once per row into top-level columns, with ``is_object``.
 
-    The text is read as the only element of an array. Text after the object, a
-    second object, an array or a bare value then give no or several elements,
-    and the row is null throughout. The array passes through a generator: a
-    plain projection would be rewritten by the optimizer into one parse per
-    field read.
+    The text is read as the first of two elements of an array, the second being
+    a marker. Text after the object, a closing bracket, a second object, an array
+    or a bare value then leave the marker out of its place, and the row is null
+    throughout. The array passes through a generator: a plain projection would
+    be rewritten by the optimizer into one parse per field read.
     """
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])
     elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
-        T.ArrayType(schema),
-        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
+        F.concat(F.lit("["), _quoted_numbers(text, schema), F.lit(f',{{"{_END}":true}}]')),
+        T.ArrayType(marked),
+        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"},
     )
     parsed = raw.select(*keep, F.explode(F.array(elements)).alias("_elements"))
-    only = F.when(F.size("_elements") == 1, F.get("_elements", F.lit(0)))
-    return parsed.select(*keep, only.alias("_only")).select(*keep, "_only.*", F.col("_only").isNotNull().alias("is_object"))
+    whole = (F.size("_elements") == 2) & F.get("_elements", F.lit(1))[_END]
+    only = F.when(whole, F.get("_elements", F.lit(0)))
+    fields = [F.col("_only")[name].alias(name) for name in schema.fieldNames()]
+    return parsed.select(*keep, only.alias("_only")).select(*keep, *fields, F.col("_only").isNotNull().alias("is_object"))
 
 
 def decode_transactions(raw: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "broker_time")) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from payscreen.functions import codec
 from payscreen.functions.codec import decode_alerts, decode_transactions, decode_transactions_checked, encode_alerts
 from payscreen.functions.text import plain_number_text
 from payscreen.functions.timeparse import parse_event_time
@@ -116,3 +117,25 @@ def test_documented_sample_decodes_and_raises_no_alert(spark):
     assert (row.user_id, row.amount, row.event_time) == ("u1234", 185.2, dt.datetime(2025, 6, 4, 10, 12, 33))
     lookup = spark.createDataFrame([("Paris", "FR")], "location string, country string")
     assert rules.screen(tx, lookup).count() == 0
+
+
+def test_only_one_strict_json_object_is_decoded(spark):
+    # Made-up payloads, most of them broken on purpose.
+    cases = {
+        """{'user_id':'u1','amount':5}""": None,
+        '{"user_id":"u1","amount":5}]': None,
+        '{"user_id":"u1","amount":5}] and more': None,
+        '{"user_id":"u1"},{"user_id":"u2"}': None,
+        '[{"user_id":"u1"}]': None,
+        '{"user_id":01}': None,
+        "{}": (None, None, None),
+        '{"transaction_id":1.10,"user_id":1e3,"amount":1.50}': ("1e3", "1.10", 1.5),
+        '{"user_id" : -0.0 , "note":"say \\"user_id\\":7, twice","transaction_id":12}': ("-0.0", "12", None),
+        '{"user_id":"5","nested":{"user_id":6}}': ("5", None, None),
+    }
+    raw = spark.createDataFrame([(i, text.encode()) for i, text in enumerate(cases)], "n int, value binary")
+    for decode in (codec.decode_transactions, codec.decode_alerts):
+        got = {r.n: (r.user_id, r.transaction_id, r.amount) for r in decode(raw, keep=("n",)).collect()}
+        assert got == {i: want or (None, None, None) for i, want in enumerate(cases.values())}
+    objects = codec.decode_transactions_checked(raw, keep=("n",)).where("is_object").count()
+    assert objects == sum(want is not None for want in cases.values())
