@@ -22,16 +22,12 @@ from pyspark.sql import functions as F
 
 #: The split pattern of byte-level BPE vocabularies of this family.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 150_000
+#: Longer texts are encoded in parts of about this many characters.
+PART = 1 << 20
 
 
-class Encoder(dict):
-    """Token ids of texts, as little-endian 32-bit bytes, by a byte-level BPE vocabulary in JSON.
-
-    A single space between two visible characters always begins a new token,
-    so the text is looked up word by word; this dictionary keeps the words
-    met so far.
-    """
+class Encoder:
+    """Token ids of texts by a byte-level BPE vocabulary in JSON."""
 
     def __init__(self, path: str):
         import tiktoken
@@ -41,23 +37,20 @@ class Encoder(dict):
         # Printable bytes stand for themselves in the file, the others for the characters from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-        self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in self.special}
-        self.model = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
-        self.spaces, self.words = re.compile(r"\s\s"), re.compile(r"(?<=\S)(?= \S)")
-
-    def __missing__(self, word: str) -> bytes:
-        known = any(s in word for s in self.special)
-        ids = self.model.encode(word, allowed_special="all") if known else self.model.encode_ordinary(word)
-        self[word] = found = np.array(ids, "<u4").tobytes()
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if len(self) > CACHED:
-            self.clear()
-        plain = "\0" not in text and not self.spaces.search(text)
-        words = text.replace(" ", "\0 ").split("\0") if plain else self.words.split(text)
-        return b"".join(map(self.__getitem__, words))
+        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+        self.model = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        # A single space between two visible characters always begins a new token.
+        self.cut = re.compile(r"(?<=\S) (?=\S)")
+
+    def encode(self, text: str) -> np.ndarray:
+        parts, begin = [], 0
+        while begin < len(text) or not parts:
+            found = self.cut.search(text, begin + PART)
+            end = found.start() if found else len(text)
+            parts.append(self.model.encode_to_numpy(text[begin:end], allowed_special="all"))
+            begin = end
+        return np.concatenate(parts)
 
 
 _encoders: dict[str, Encoder] = {}
@@ -73,7 +66,7 @@ def _cut(path: str, end_id: int, length: int, keep_ids: bool):
         for batch in (b.slice(i, 512) for b in batches for i in range(0, len(b), 512)):
             rows, starts, lengths, sums, totals, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                tokens = encoder.encode(text.as_py() or "") + end
+                tokens = encoder.encode(text.as_py() or "").astype("<u4").tobytes() + end
                 for start in range(0, len(tokens), 4 * length):
                     piece = tokens[start : start + 4 * length]
                     rows.append(row)

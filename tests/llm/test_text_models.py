@@ -31,6 +31,15 @@ def vocabulary_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def test_long_texts_are_encoded_in_parts_without_a_trace(vocabulary_file, monkeypatch):
+    encoder = packing.Encoder(vocabulary_file)
+    texts = [t or "" for t in ODD] + ["Many words,  some\n spaces <|endoftext|> and don't stop 12 345. " * 20]
+    whole = [encoder.encode(t).tolist() for t in texts]
+    for size in (1, 2, 7, 100):
+        monkeypatch.setattr(packing, "PART", size)
+        assert [encoder.encode(t).tolist() for t in texts] == whole
+
+
 def test_packed_pieces_give_back_the_tokenizers_ids(spark, vocabulary_file):
     from tokenizers import Tokenizer
 
