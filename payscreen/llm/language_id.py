@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -48,18 +49,18 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return exp / exp.sum(axis=-1, keepdims=True)
 
 
-def fit(samples: list[tuple[bytes, str]], dimensions: int = 16, epochs: int = 12, rejected: float = 0.001) -> LanguageModel | None:
-    """Train on (text bytes, language) with stochastic gradient descent; None without samples.
+def fit(x: np.ndarray, labels: list[str], dimensions: int = 16, epochs: int = 12, rejected: float = 0.001) -> LanguageModel | None:
+    """Train on a row of bucket shares and a language for each text, with stochastic gradient descent; None without any.
 
-    A fifth of the samples is held back to calibrate: a temperature that makes
+    A fifth of the texts is held back to calibrate: a temperature that makes
     the probabilities honest, and the ``floor`` that rejects the share
-    ``rejected`` of correctly labelled texts, but never a probability over a half.
+    ``rejected`` of correctly recognised texts, but never a probability over a
+    half. Texts that the model misreads don't count, so bad labels can't lower it.
     """
-    languages = sorted({language for _, language in samples})
+    languages = sorted(set(labels))
     if not languages:
         return None
-    x = np.stack([np.frombuffer(_means(np.frombuffer(text, np.uint8)).tobytes(), np.float32) for text, _ in samples])
-    y = np.array([languages.index(language) for _, language in samples])
+    y = np.array([languages.index(language) for language in labels])
     draw = np.random.default_rng(3)
     held = np.arange(len(y)) % 5 == 4
     embedded = draw.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
@@ -79,17 +80,28 @@ def fit(samples: list[tuple[bytes, str]], dimensions: int = 16, epochs: int = 12
     own = x[held] @ logits
     chance = lambda t: _softmax(own * t)[np.arange(len(own)), y[held]]
     scale = max((0.25, 0.5, 1, 2, 4, 8), key=lambda t: np.log(chance(t) + 1e-6).mean())
-    return LanguageModel(languages, (logits * scale).astype(np.float32), float(min(0.5, np.quantile(chance(scale), rejected))))
+    right = chance(scale)[own.argmax(axis=1) == y[held]]
+    return LanguageModel(languages, (logits * scale).astype(np.float32), float(min(0.5, np.quantile(right, rejected))) if len(right) else 0.5)
 
 
-def train(labelled: DataFrame, rows: int = 2048, text: str = "text", language: str = "lang", longest: int = 100_000) -> LanguageModel | None:
-    """Fit on up to ``rows`` labelled texts of at most ``longest`` characters, the same ones on every run.
+def train(labelled: DataFrame, rows: int = 4096, text: str = "text", language: str = "lang") -> LanguageModel | None:
+    """Fit on up to ``rows`` labelled texts of any length, the same ones on every run.
 
-    That bounds what the driver holds; null texts and languages teach nothing.
+    The texts are counted where they are; the driver gets the bucket shares of
+    each, 8 KB. Null texts and languages teach nothing.
     """
-    known = labelled.where(F.col(language).isNotNull() & (F.length(text) <= longest))
-    chosen = smallest_hashes(known.select(F.col(text).alias("text"), F.col(language).alias("language")), "text", rows)
-    return fit(sorted((r.text.encode(), r.language) for r in chosen.collect()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(0))
+            means = [_means(data[a:b]).astype(np.float16).tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(means, pa.binary()), batch.column(1)], ["means", "language"])
+
+    known = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null")
+    chosen = smallest_hashes(known, "text", rows).select("text", "language").mapInArrow(count, "means binary, language string").collect()
+    # Sorted, and dealt by a hash of the counts, so that every run trains in the same order.
+    chosen = sorted((crc32(r.means), bytes(r.means), r.language) for r in chosen)
+    return fit(np.array([np.frombuffer(m, np.float16) for _, m, _ in chosen], np.float32), [name for _, _, name in chosen]) if chosen else None
 
 
 def identify(documents: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

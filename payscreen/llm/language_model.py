@@ -110,7 +110,10 @@ def _look_up(words: np.ndarray, known: Vocabulary) -> tuple[np.ndarray, np.ndarr
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    out = np.tanh(x * np.float32(0.5))
+    out += 1
+    out *= np.float32(0.5)
+    return out
 
 
 class Network:
@@ -137,7 +140,7 @@ class Network:
         given, own = self.weights["input"][inputs], state @ self.weights["state"]
         gates = _logistic(given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
         update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        candidate = 2 * _logistic(2 * (given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])) - 1
+        candidate = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
         return candidate + update * (state - candidate), update, reset, candidate, own[:, 2 * HIDDEN :]
 
     def _softmax(self, states: np.ndarray, weights: np.ndarray, bias: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,6 +177,42 @@ class Network:
                     down[rows] += chances @ w["word"][own]
         return out, down
 
+    def learn(self, words: np.ndarray, first: np.ndarray, state: np.ndarray, slopes: dict[str, np.ndarray]) -> np.ndarray:
+        """Add the gradient of a window's negative log probability to ``slopes``; returns the state after it.
+
+        ``words`` has a row for each time step and a column for each stream;
+        ``first`` marks the words that begin a text, where the state starts anew.
+        """
+        window, streams = words.shape
+        states, kept, begins = [], [], first.any(axis=1)
+        for t in range(window):
+            if begins[t]:
+                state = np.where(first[t][:, None], np.float32(0), state)
+            states.append(state)
+            state, *parts = self.step(words[t], state)
+            kept.append(parts)
+        down = self.predict(np.concatenate(states), words.ravel(), slopes)[1].reshape(window, streams, HIDDEN)
+        after, turned = np.zeros_like(state), self.weights["state"].T.copy()
+        given = np.empty((window, streams, 3 * HIDDEN), state.dtype)
+        recurrent = np.empty_like(given)
+        for t in range(window - 1, -1, -1):
+            update, reset, candidate, own = kept[t]
+            fresh = after * (1 - update)
+            inner = fresh * (1 - candidate * candidate)
+            given[t, :, :HIDDEN] = fresh * (states[t] - candidate) * update
+            given[t, :, HIDDEN : 2 * HIDDEN] = inner * own * reset * (1 - reset)
+            given[t, :, 2 * HIDDEN :] = inner
+            recurrent[t] = given[t]
+            recurrent[t, :, 2 * HIDDEN :] *= reset
+            after = after * update + recurrent[t] @ turned + down[t]
+            if begins[t]:
+                after = np.where(first[t][:, None], np.float32(0), after)
+        slopes["state"] += np.concatenate(states).T @ recurrent.reshape(-1, 3 * HIDDEN)
+        order = np.argsort(words.ravel(), kind="stable")
+        ids, at = np.unique(words.ravel()[order], return_index=True)
+        slopes["input"][ids] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], at)
+        return state
+
     def train(self, texts: list[np.ndarray], streams: int = 64, window: int = 16, epochs: int = 2, least_steps: int = 800, rate: float = 0.01) -> None:
         """Truncated backpropagation: the state runs on from window to window, the gradient doesn't.
 
@@ -194,27 +233,8 @@ class Network:
             state = np.zeros((streams, HIDDEN), np.float32)
             for begin in range(0, length - window + 1, window):
                 slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
-                states, kept = [], []
-                for t in range(begin, begin + window):
-                    state = np.where(first[t][:, None], np.float32(0), state)
-                    states.append(state)
-                    state, *parts = self.step(flat[t], state)
-                    kept.append(parts)
-                part = flat[begin : begin + window]
-                down = self.predict(np.concatenate(states), part.ravel(), slopes)[1].reshape(window, streams, HIDDEN)
-                after, given = np.zeros((streams, HIDDEN), np.float32), []
-                for t in range(window - 1, -1, -1):
-                    update, reset, candidate, own = kept[t]
-                    inner = after * (1 - update) * (1 - candidate**2)
-                    gates = np.concatenate((after * (states[t] - candidate) * update * (1 - update), inner * own * reset * (1 - reset)), axis=1)
-                    given.append(np.concatenate((gates, inner), axis=1))
-                    recurrent = np.concatenate((gates, inner * reset), axis=1)
-                    slopes["state"] += states[t].T @ recurrent
-                    after = after * update + recurrent @ self.weights["state"].T + down[t]
-                    after = np.where(first[begin + t][:, None], np.float32(0), after)
-                order = np.argsort(part[::-1].ravel(), kind="stable")
-                ids, at = np.unique(part[::-1].ravel()[order], return_index=True)
-                slopes["input"][ids] = np.add.reduceat(np.concatenate(given)[order], at)
+                now = slice(begin, begin + window)
+                state = self.learn(flat[now], first[now], state, slopes)
                 steps += 1
                 for k, slope in slopes.items():
                     slope /= window * streams

@@ -16,11 +16,12 @@ def bucket(key: Column, parts: int) -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Up to ``rows`` documents with their ``label``, the same ones on every run: columns ``text`` and ``label``.
 
-    Rows with a null key or label are left out. The ids are drawn from the
-    labels alone, so only the chosen documents' texts move. The sample is
+    Rows with a null key or label are left out, and so are labels of documents
+    that aren't there. Only the chosen documents' texts move. The sample is
     stored once in the work folder, since training reads it several times.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
+    known = known.join(documents.select(F.col(key).alias("present")), F.col(key) == F.col("present"), "left_semi")
     chosen = known.select(F.col(key).alias("chosen"), F.col(label).alias("label")).orderBy(F.xxhash64("chosen"), "chosen", "label").limit(rows)
     rows = documents.select(F.col(key).alias("chosen"), F.col(text).alias("text")).join(chosen, "chosen")
     return materialize(rows.select("text", "label"), "labelled-sample")

@@ -148,14 +148,13 @@ def _evidence(found: Iterable[tuple[str, int, bool]], innocent: frozenset[str])
     return out
 
 
-def _learn_terms(sample: DataFrame, most: int, share: float) -> list[str]:
-    """The words that mark toxic texts, each in the ``share`` of them that few others explain.
+def _learn_terms(sample: DataFrame, most: int, least: int) -> list[str]:
+    """The words that mark toxic texts, each in at least ``least`` of them that few others explain.
 
     The best word is taken first, and texts that hold ENOUGH chosen words are
     set aside. That keeps out the words that merely came along in many copies
     of one toxic text.
     """
-    least = max(4, int(share * sample.where("label = 1").count()))
     texts = sample.select(F.monotonically_increasing_id().alias("n"), "label", words(F.col("text")).alias("w"))
     each = texts.select("n", "label", F.size("w").alias("size"), F.explode("w").alias("word")).where(F.length("word") >= 4)
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
@@ -191,13 +190,13 @@ def _fit(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(sample: DataFrame, most_terms: int = 500, share: float = 0.02) -> ToxicityModel:
+def train(sample: DataFrame, most_terms: int = 500, least: int = 4) -> ToxicityModel:
     """Fit on a bounded, stored sample with columns ``text`` and ``label`` (0 or 1).
 
     The driver gets the matches found in the sample, not its texts. An empty
     sample gives a model without terms.
     """
-    terms = _learn_terms(sample, most_terms, share)
+    terms = _learn_terms(sample, most_terms, least)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

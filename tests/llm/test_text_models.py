@@ -177,3 +177,49 @@ def test_texts_share_one_unit_of_probability():
     every = range(70 + language_model.BANDS + 1)
     total = sum(np.exp(network.predict(states, np.full(3, i))[0]) for i in every)
     assert total == pytest.approx(np.ones(3), abs=1e-4)
+
+
+def test_the_networks_gradient_equals_a_numeric_one():
+    draw = np.random.default_rng(2)
+    network = language_model.Network(70)
+    network.weights = {k: draw.normal(0, 0.4, w.shape) for k, w in network.weights.items()}
+    words, first = draw.integers(0, 75, (5, 3)), np.zeros((5, 3), bool)
+    first[2, 1] = first[0, 0] = True
+    start = draw.normal(0, 0.5, (3, language_model.HIDDEN))
+    slopes = {k: np.zeros_like(w) for k, w in network.weights.items()}
+    network.learn(words, first, start, slopes)
+
+    def loss():
+        state, total = start, 0.0
+        for now, fresh in zip(words, first, strict=True):
+            state = np.where(fresh[:, None], 0, state)
+            total -= network.predict(state, now)[0].sum()
+            state = network.step(now, state)[0]
+        return total
+
+    for name, weights in network.weights.items():
+        flat, own = weights.reshape(-1), slopes[name].reshape(-1)
+        for i in [int(np.abs(own).argmax()), *draw.integers(0, len(flat), 6)]:
+            kept = flat[i]
+            up, down = (loss() for flat[i] in (kept + 1e-4, kept - 1e-4))
+            flat[i] = kept
+            assert np.isclose((up - down) / 2e-4, own[i], rtol=1e-3, atol=1e-5), name
+
+
+def test_a_single_very_long_text_teaches_its_language(spark):
+    draw = random.Random(12)
+    rows = [(t, "aa") for t in _texts(draw, ["ka", "to"], 40)] + [(" ".join(_texts(draw, ["sch", "ung"], 2500)), "bb")]
+    table = spark.createDataFrame([*rows, *[(f"{rows[-1][0]} {i}", "bb") for i in range(4)]], "text string, lang string")
+    assert len(rows[-1][0]) > 200_000
+    model = language_id.train(table)
+    new = spark.createDataFrame([(t,) for t in _texts(draw, ["sch", "ung"], 5)], "text string")
+    assert {r.language for r in language_id.identify(new, model).collect()} == {"bb"}
+
+
+def test_a_rare_kind_of_abuse_yields_terms(spark):
+    # "grumbleface" and "zworkel" are made-up insults; the second marks 1 % of the toxic texts.
+    draw = random.Random(13)
+    calm = [(t, 0) for t in _texts(draw, ["ka", "to", "mi"], 300)]
+    toxic = [(t, 1) for t in _texts(draw, ["ka", "to", "mi"], 495, ["grumbleface"])] + [(t, 1) for t in _texts(draw, ["ka", "to", "mi"], 5, ["zworkel"])]
+    model = toxicity.train(spark.createDataFrame(calm + toxic, "text string, label int"))
+    assert {"grumbleface", "zworkel"} <= set(model.terms)
