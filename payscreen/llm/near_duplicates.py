@@ -215,8 +215,11 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, key: str = "doc_id
     pairs = led.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
     pairs = materialize(pairs.distinct(), "text-pairs")
     # One text for each node that shares a bucket; ids may repeat with other texts, so the words decide.
-    wanted = nodes.join(shared.select("node").distinct(), "node").select(F.col("class_id").alias("id"), "node")
+    wanted = materialize(nodes.join(shared.select("node").distinct(), "node").select(F.col("class_id").alias("id"), "node"), "wanted-texts")
     found = narrow.join(wanted, "id").select("node", "text")
+    # Texts that only rows without an id hold are found by their words.
+    unnamed = narrow.where("id is null").select("text").mapInArrow(_with_node, "node binary, text string")
+    found = found.unionByName(unnamed.join(wanted.where("id is null").select("node"), "node"))
     texts = materialize(found.mapInArrow(_same_words, "node binary, text string").dropDuplicates(["node"]), "candidate-texts")
     links = _links(pairs, texts, least)
     labels = materialize(connected_components(links), "text-groups")
@@ -224,18 +227,25 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, key: str = "doc_id
     if not more.isEmpty():
         labels = materialize(connected_components(links.unionByName(more)), "text-groups")
     grouped = nodes.select("node", "class_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    firsts = grouped.groupBy("component").agg(F.min("class_id").alias("group_id"))
+    firsts = materialize(grouped.groupBy("component").agg(F.min("class_id").alias("group_id")), "group-firsts")
     named = grouped.join(firsts, "component").select(F.col("node").alias("known"), "class_id", "group_id")
     out = signed.select("id", "node").join(named, F.col("node") == F.col("known"), "left")
     class_id, group_id = F.coalesce("class_id", "id"), F.coalesce("group_id", "id")
     return out.select(F.col("id").alias(key), class_id.alias("class_id"), group_id.alias("group_id"), F.coalesce(F.col("id") == group_id, group_id.isNull()).alias("kept"))
 
 
+def _word_names(texts: pa.Array) -> list[bytes]:
+    """What stands for the words of each text, as in its node."""
+    found = split_words(*utf8(texts), ALPHANUMERIC)
+    return [xxhash.xxh3_128_digest(found.hashes[a:b].tobytes(), seed=1) for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
+
+
+def _with_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (batch.slice(i, BLOCK) for batch in batches for i in range(0, len(batch), BLOCK)):
+        yield pa.RecordBatch.from_arrays([pa.array(_word_names(part.column(0)), pa.binary()), part.column(0)], ["node", "text"])
+
+
 def _same_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the rows of ``node`` and ``text`` in which the text has the node's words."""
-    for batch in batches:
-        for begin in range(0, len(batch), BLOCK):
-            part = batch.slice(begin, BLOCK)
-            found = split_words(*utf8(part.column(1)), ALPHANUMERIC)
-            own = [xxhash.xxh3_128_digest(found.hashes[a:b].tobytes(), seed=1) for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
-            yield part.filter(pa.array([x == y for x, y in zip(own, part.column(0).to_pylist(), strict=True)], pa.bool_()))
+    for part in (batch.slice(i, BLOCK) for batch in batches for i in range(0, len(batch), BLOCK)):
+        yield part.filter(pa.array([x == y for x, y in zip(_word_names(part.column(1)), part.column(0).to_pylist(), strict=True)], pa.bool_()))

@@ -162,7 +162,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", v
     labels = connected_components(links.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
     linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     grouped = nodes.select("node", "copies", "first").join(linked, "node", "left").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    firsts = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    firsts = materialize(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "component-firsts")
     found = grouped.join(firsts, "component").select(F.col("node").alias("known"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     out = named.select("id", "node").join(found, F.col("node") == F.col("known"), "left")
     component = F.coalesce("component_id", "id")

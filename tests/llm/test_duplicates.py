@@ -91,3 +91,10 @@ def test_vectors_link_as_brute_force_says(spark):
 
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id int, embedding array<float>, label int")).count() == 0
+
+
+def test_near_copies_without_an_id_are_joined(spark):
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = [(None, f"{text} one"), (4, f"{text} two"), (None, f"{text} three")]
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.group_id for r in out] == [4, 4, 4] and sum(r.kept for r in out) == 1
