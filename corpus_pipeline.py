@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns what the next one
 reads; all but the last return the documents they keep, columns unchanged.
-Stages work on empty tables and on nulls in any column. A document without an
-id can't be named, so only the stages that judge one text at a time drop it.
+Stages work on empty tables and on nulls in any column. Those that compare
+documents give each row a key of its own first, so ids may be null or repeat.
 """
 
 from __future__ import annotations
@@ -20,10 +20,15 @@ GOOD_QUALITY = 0.3
 LABELLED_ROWS = 4096
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the ids in ``dropped``, stored first so that Spark knows their size when it plans the join."""
-    ids = materialize(dropped.select(F.col("doc_id").alias("dropped")), "dropped-documents")
-    return docs.join(ids, F.col("doc_id") == F.col("dropped"), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as ``document`` with a ``row`` number, stored so that the numbers hold."""
+    return materialize(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "keyed-documents")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents less the rows in ``dropped``, stored first so that Spark knows their size when it plans the join."""
+    rows = materialize(dropped.select(F.col("row").alias("dropped")), "dropped-documents")
+    return keyed.join(rows, F.col("row") == F.col("dropped"), "left_anti").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,14 +44,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near-duplicates."""
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicates.near_duplicates(keyed, key="row", text="document.text").where("not kept"))
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that repeat a passage of the benchmark."""
-    overlap = decontamination.benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, overlap.where("n_hit > 0"))
+    keyed = _keyed(docs)
+    overlap = decontamination.benchmark_overlap(keyed, read_table(spark, data_dir, "benchmark"), document_id="row", text="document.text")
+    return _without(keyed, overlap.where("n_hit > 0"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
