@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.functions.codec import decode_alerts, decode_transactions_checked
-from payscreen.operators import currency, incidents, landing, places, reports, rules, trailing
+from payscreen.operators import currency, incidents, landing, places, reports, rules, summaries, trailing
 from payscreen.operators.components import shared_key_groups
 from payscreen.operators.dedup import dedup_messages
 from payscreen.operators.lookup import attach_country
@@ -146,9 +148,46 @@ def window_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.window_count_histogram(rules.window_counts(tables.payments(spark, data_dir), "1 minute"))
 
 
+def alert_totals_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert totals by day, type, country and currency with every subtotal."""
+    use_utc(spark)
+    alerts = tables.materialize(_history_alerts(spark, data_dir), "history_alerts")
+    return summaries.alert_totals(alerts, tables.city_countries(spark, data_dir))
+
+
+def location_repair_country_alerts(spark: SparkSession, data_dir: str, repairs_path: str | None = None) -> DataFrame:
+    """Country alerts that misspelled locations hide.
+
+    The repaired locations are written to ``repairs_path``, by default a new
+    folder under the checkpoint root.
+    """
+    use_utc(spark)
+    tx, lookup = tables.payments(spark, data_dir), tables.city_countries(spark, data_dir)
+    unknown = tx.select("location").distinct().join(lookup.select("location"), "location", "left_anti")
+    path = repairs_path or work_path(spark, "repaired_locations")
+    places.closest_places(unknown, lookup).write.parquet(path)
+    return places.hidden_country_alerts(tx, lookup, spark.read.parquet(path))
+
+
+def distinct_users_by_period(spark: SparkSession, data_dir: str, sketches_path: str | None = None) -> DataFrame:
+    """Distinct paying users of every day, week and month, from saved daily sketches."""
+    use_utc(spark)
+    path = sketches_path or work_path(spark, "daily_users")
+    summaries.save_user_sketches(tables.payments(spark, data_dir), path)
+    return summaries.users_by_period(spark, path)
+
+
 # Traffic over the live topic
 
 
+def hourly_volume_anomalies(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2026, 2, 2)) -> DataFrame:
+    """Hours of the history and the live topic with unexpectedly many or few payments, per currency."""
+    use_utc(spark)
+    columns = ["currency", "event_time"]
+    every = tables.payments(spark, data_dir).select(columns).unionByName(tables.decoded_payment_events(spark, data_dir).select(columns))
+    return summaries.hourly_anomalies(every, first)
+
+
 def hourly_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per hour and currency on the landed transaction topic."""
     use_utc(spark)
