@@ -8,6 +8,7 @@ documents give each row a key of its own first, so ids may be null or repeat.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,15 @@ LABELLED_ROWS = 4096
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Each row as ``document`` with a ``row`` number, stored so that the numbers hold."""
-    return materialize(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "keyed-documents")
+    """Each row as ``document`` with a key of its own, ``row``: its place in the stored table.
+
+    Documents that aren't read straight from files are stored first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    try:
+        return docs.select(F.struct("*").alias("document"), place.alias("row"))
+    except AnalysisException:
+        return _keyed(materialize(docs, "documents"))
 
 
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
