@@ -65,7 +65,7 @@ def _index(spark: SparkSession, urls: DataFrame, rules: Sequence[Rule]) -> DataF
     One count for each token of the rules comes to the driver, which holds the rules anyway.
     """
     wanted = spark.createDataFrame([(t,) for t in sorted({t for r in rules for t in r.tokens})], "token string")
-    held = urls.select(F.explode(_tokens(F.concat("host", "path"))).alias("token")).join(wanted, "token").groupBy("token").count()
+    held = urls.select(F.explode(_tokens(F.concat("host", "path"))).alias("token")).join(F.broadcast(wanted), "token").groupBy("token").count()
     counts = dict(held.collect())
     filed = [(min(r.tokens, key=lambda t: (counts.get(t, 0), t), default=""), r.pattern, (r.rank, r.name, r.verdict)) for r in rules]
     return spark.createDataFrame(filed, "token string, pattern string, found struct<rank: int, name: string, verdict: string>")
@@ -85,6 +85,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], url: str = "url", default: st
     index = _index(pages.sparkSession, urls, rules)
     # A row's tokens stay in its task, so the partial aggregate makes one row of them before the shuffle.
     tokens = urls.withColumn("row", F.monotonically_increasing_id()).select("*", F.explode(_tokens(F.concat("host", "path"))).alias("token"))
-    tried = tokens.join(index, (tokens["token"] == index["token"]) & F.expr("concat(host, path) rlike pattern"), "left")
+    # The driver holds all rules in one list, so an executor can hold them too; common tokens then meet in no single task.
+    tried = tokens.join(F.broadcast(index), (tokens["token"] == index["token"]) & F.expr("concat(host, path) rlike pattern"), "left")
     best = tried.groupBy("row").agg(F.first("page").alias("page"), F.first("host").alias("host"), F.first("path").alias("path"), F.max("found").alias("found"))
     return best.select("page", "host", "path", F.col("found.name").alias("rule"), F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
