@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 from payscreen.operators.risk import shared_key_risk
 from payscreen.sources import sinks
-from payscreen.sources.topic import Topic, read_stream
+from payscreen.sources.topic import Topic, read_batch, read_stream
 from payscreen.streaming import followups, screening, takeovers
 
 T0 = dt.datetime(2026, 3, 4, 10, 0, tzinfo=dt.timezone.utc)
@@ -101,6 +101,17 @@ def test_followups_count_each_payment_once(spark, scratch):
     assert got == {0: ("a", "high_value", 2, 1), 3: ("a", "high_frequency", 1, 1)}
 
 
+def test_followups_meet_only_alerts_of_nearby_times(spark, scratch):
+    # Made-up alerts and payments of one user, one of each a quarter of an hour, and a payment exactly ten minutes after.
+    hours = range(0, 200 * 900, 900)
+    write_messages(f"{scratch}/alerts", 0, [(i, t, {"user_id": "a", "fraud_type": "high_value"}) for i, t in enumerate(hours)])
+    write_messages(f"{scratch}/payments", 0, [(i, t + 600, payment("a", 0, 10.0, "x")) for i, t in enumerate(hours)])
+    met = followups.alert_followups(*(read_batch(spark, Topic("landed", f"{scratch}/{t}")) for t in ("alerts", "payments")))
+    assert Counter(r.payments for r in met.collect()) == {1: 200}
+    join = next(line for line in met._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line)
+    assert "(stretch#" in join and "= paid_stretch#" in join
+
+
 def test_risk_equals_the_dense_solution(spark):
     draw = random.Random(5)
     rows = [(f"u{draw.randint(0, 25)}", f"t{draw.randint(0, 40)}") for _ in range(70)] + [(None, "t1"), ("u1", None), ("lone", "own"), ("p", "pair"), ("q", "pair"), ("p", "pair")]
