@@ -61,7 +61,8 @@ def start_late_row_report(raw: DataFrame, root: str, checkpoint: str, delay_micr
 
     def report(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_transactions(batch)
+        # Read twice below: for the largest time and for the late rows.
+        decoded = decode_transactions(batch).select("kafka_partition", "kafka_offset", "user_id", "event_time").persist()
         own = _max_event_micros(decoded)
         before = cumulative_max(spark, batch_id - 1)
         running = max([m for m in (own, before) if m is not None], default=None)
@@ -83,6 +84,7 @@ def start_late_row_report(raw: DataFrame, root: str, checkpoint: str, delay_micr
             "event_time", watermark.alias("watermark"), "lost_rules",
         )
         sinks.write_once(rows, f"{root}/dropped/batch={batch_id}")
+        decoded.unpersist()
 
     writer = raw.writeStream.foreachBatch(report).option("checkpointLocation", checkpoint)
     if trigger:
