@@ -36,6 +36,24 @@ def test_every_alert_of_a_large_batch_is_printed(spark, scratch, capfd):
     assert capfd.readouterr().out.count('"note":"alert"') == 2500
 
 
+def test_alerts_reach_the_console_compressed(spark, scratch, capfd, monkeypatch):
+    received, frame = [], type(spark.range(1))
+    fetch = frame.toLocalIterator
+
+    def counted(df, *args):
+        for row in fetch(df, *args):
+            received.append(len(row[0]))
+            yield row
+
+    monkeypatch.setattr(frame, "toLocalIterator", counted)
+    spark.range(2500).withColumn("note", F.lit("höher")).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long, note string").parquet(f"{scratch}/in")
+    sinks.console_stream(stream, f"{scratch}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    printed = capfd.readouterr().out
+    assert sorted(line for line in printed.splitlines() if line.startswith("{")) == sorted(f'{{"id":{i},"note":"höher"}}' for i in range(2500))
+    assert 0 < sum(received) < len(printed) / 4
+
+
 def test_a_half_written_attempt_adds_no_rows(spark, scratch):
     alerts = spark.createDataFrame([("u1", "2026-03-04")], "user_id string, alert_date string")
     failed = f"{scratch}/checkpoint/staged/batch=1/attempt=0123456789ab"
