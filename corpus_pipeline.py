@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from payscreen.llm import decontamination, language_id, near_duplicates, packing, quality
 from payscreen.llm.jobs import tokenizer_file
 from payscreen.llm.sampling import labelled_sample
+from payscreen.llm.sieve import with_may_match
 from payscreen.sources.tables import materialize, read_table
 
 GOOD_QUALITY = 0.3
@@ -34,9 +35,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents less the rows in ``dropped``, stored first so that Spark knows their size when it plans the join."""
+    """The documents less the rows in ``dropped``, stored first so that Spark knows their size when it plans the join.
+
+    Only documents that may be among them take part in the join.
+    """
     rows = materialize(dropped.select(F.col("row").alias("dropped")), "dropped-documents")
-    return keyed.join(rows, F.col("row") == F.col("dropped"), "left_anti").select("document.*")
+    told = with_may_match(keyed, "row", rows)
+    left = told.where("may_match").join(rows, F.col("row") == F.col("dropped"), "left_anti")
+    return told.where("not may_match").unionByName(left).select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscreen.llm.sieve import with_may_match
 from payscreen.llm.text import ALPHANUMERIC, mixed, split_words, utf8
 from payscreen.operators.components import connected_components
 from payscreen.sources.tables import materialize
@@ -38,6 +39,8 @@ RUN = 5
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 BLOCK = 1024
+#: Texts sketched or pairs compared at once; what this takes in memory grows with it.
+SMALL_BLOCK = 256
 COMMON = 1 << 18
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 62, RUN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -82,8 +85,8 @@ def prob_min_hash(runs: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarr
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``id`` and ``text`` become ``id``, ``node`` (the same for texts of the same words) and ``bands``."""
     for batch in batches:
-        for begin in range(0, len(batch), BLOCK):
-            ids, texts = batch.column(0).slice(begin, BLOCK), batch.column(1).slice(begin, BLOCK)
+        for begin in range(0, len(batch), SMALL_BLOCK):
+            ids, texts = batch.column(0).slice(begin, SMALL_BLOCK), batch.column(1).slice(begin, SMALL_BLOCK)
             data, offsets = utf8(texts)
             found = split_words(data, offsets, ALPHANUMERIC)
             runs = np.unique(word_runs(found.hashes, found.bounds))
@@ -106,8 +109,8 @@ def _similar(least: float):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, len(batch), BLOCK):
-                part = batch.slice(begin, BLOCK)
+            for begin in range(0, len(batch), SMALL_BLOCK):
+                part = batch.slice(begin, SMALL_BLOCK)
                 left, right = runs(part.column(2)), runs(part.column(3))
                 count = lambda x: np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=len(part))
                 shared = count(np.intersect1d(left, right, assume_unique=True))
@@ -216,7 +219,7 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, key: str = "doc_id
     pairs = materialize(pairs.distinct(), "text-pairs")
     # One text for each node that shares a bucket; ids may repeat with other texts, so the words decide.
     wanted = materialize(nodes.join(shared.select("node").distinct(), "node").select(F.col("class_id").alias("id"), "node"), "wanted-texts")
-    found = narrow.join(wanted, "id").select("node", "text")
+    found = with_may_match(narrow, "id", wanted.select("id")).where("may_match").join(wanted, "id").select("node", "text")
     # Texts that only rows without an id hold are found by their words.
     unnamed = narrow.where("id is null").select("text").mapInArrow(_with_node, "node binary, text string")
     found = found.unionByName(unnamed.join(wanted.where("id is null").select("node"), "node"))
