@@ -56,6 +56,17 @@ class Encoder:
 _encoders: dict[str, Encoder] = {}
 
 
+def _narrow(ids: bytes) -> bytes:
+    """32-bit numbers as 16-bit ones, if all are small enough: half as much to move and hold."""
+    numbers = np.frombuffer(ids, "<u4")
+    return numbers.astype("<u2").tobytes() if numbers.max() < 1 << 16 else ids
+
+
+def _widen(ids: bytes, count: int) -> bytes:
+    """The 32-bit numbers that ``_narrow`` was given."""
+    return np.frombuffer(ids, f"<u{len(ids) // count}").astype("<u4").tobytes()
+
+
 def _cut(path: str, end_id: int, length: int, keep_ids: bool):
     """The task that turns (id, text) into pieces."""
 
@@ -75,7 +86,7 @@ def _cut(path: str, end_id: int, length: int, keep_ids: bool):
                     sums.append(zlib.crc32(piece))
                     totals.append(len(tokens) // 4)
                     if keep_ids:
-                        ids.append(piece)
+                        ids.append(_narrow(piece))
             numbers = [pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals, range(lane, lane + len(rows)))]
             lane += len(rows)
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), *numbers, *([pa.array(ids, pa.binary())] if keep_ids else [])]
@@ -132,6 +143,8 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
         rows = rows.sort_values(["length", "ids_crc32", "id", "start"], ascending=False, kind="stable")
         bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), length)
         rows["sequence_id"], rows["offset"] = (rows["group"].to_numpy() << 32) + bins, offsets
+        if keep_ids:
+            rows["ids"] = [_widen(x, n) for x, n in zip(rows["ids"], rows["length"], strict=True)]
         return rows.drop(columns=["group", "lane"])
 
     packed = dealt.groupBy("group").applyInPandas(fill, f"id {kind}, {fields}{ids}, sequence_id long, offset long")

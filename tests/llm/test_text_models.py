@@ -223,3 +223,10 @@ def test_a_rare_kind_of_abuse_yields_terms(spark):
     toxic = [(t, 1) for t in _texts(draw, ["ka", "to", "mi"], 495, ["grumbleface"])] + [(t, 1) for t in _texts(draw, ["ka", "to", "mi"], 5, ["zworkel"])]
     model = toxicity.train(spark.createDataFrame(calm + toxic, "text string, label int"))
     assert {"grumbleface", "zworkel"} <= set(model.terms)
+
+
+def test_small_token_ids_move_in_half_the_bytes():
+    for top, size in ((65_535, 2), (65_536, 4)):
+        ids = np.array([0, 1, top], "<u4").tobytes()
+        moved = packing._narrow(ids)
+        assert len(moved) == 3 * size and packing._widen(moved, 3) == ids
