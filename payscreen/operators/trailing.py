@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MINUTE_MICROS = 60_000_000
+PAYMENTS_PER_TASK = 100_000
 
 
 def _floor_div(x: Column, step: int) -> Column:
@@ -168,7 +169,7 @@ def with_episode(parts: DataFrame, gap_micros: int) -> DataFrame:
     is what makes a window over all of a busy user's parts affordable.
     """
     in_order = Window.partitionBy("user_id").orderBy("_first")
-    before = F.lag("_last").over(in_order)
+    before = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(before.isNull() | (F.col("_first") - before > gap_micros), F.col("_first"))
     return parts.withColumn("_begins", begins).withColumn("_episode", F.max("_begins").over(in_order)).drop("_begins")
 
@@ -183,25 +184,25 @@ def burst_sessions(tx: DataFrame, gap_micros: int = MINUTE_MICROS, small_amount:
     """
     t = F.unix_micros("event_time")
     rows = tx.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    rows = rows.withColumn("_bucket", _floor_div(t, gap_micros))
     amount = F.when(~F.isnan("amount"), F.col("amount"))
-    parts = rows.groupBy("user_id", _floor_div(t, gap_micros).alias("_bucket")).agg(
+    # Every step holds a task's part in memory, so there are as many tasks as the payments need.
+    tasks = tx.count() // PAYMENTS_PER_TASK + 1
+    # A sum for each place as well, so that no row ever gathers the places of
+    # a bucket or a session.
+    parts = rows.repartition(tasks, "user_id", "_bucket").groupBy("user_id", "_bucket", "location").agg(
         F.min(t).alias("_first"),
         F.max(t).alias("_last"),
         F.count(F.lit(1)).alias("_n"),
-        F.collect_set("location").alias("_places"),
         F.count(F.when(amount < small_amount, F.lit(1))).alias("_small"),
         F.sum(amount).alias("_sum"),
     )
-    # One row per bucket and place, so that no row ever gathers the places of
-    # a long session; the bucket's sums ride on its first place only.
-    by_place = with_episode(parts, gap_micros).select("*", F.posexplode_outer("_places").alias("_pos", "_place"))
-    first = F.coalesce(F.col("_pos"), F.lit(0)) == F.lit(0)
-    sessions = by_place.groupBy("user_id", "_episode").agg(
+    sessions = with_episode(parts.repartition(tasks, "user_id"), gap_micros).groupBy("user_id", "_episode").agg(
         F.max("_last").alias("_end"),
-        F.sum(F.when(first, F.col("_n"))).alias("payments"),
-        F.count_distinct("_place").alias("locations"),
-        F.sum(F.when(first, F.col("_small"))).alias("small_payments"),
-        F.sum(F.when(first, F.col("_sum"))).alias("total_amount"),
+        F.sum("_n").alias("payments"),
+        F.count_distinct("location").alias("locations"),
+        F.sum("_small").alias("small_payments"),
+        F.sum("_sum").alias("total_amount"),
     )
     return sessions.where(F.col("payments") >= F.lit(min_payments)).select(
         "user_id",

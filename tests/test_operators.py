@@ -149,3 +149,14 @@ def test_session_crossing_buckets_then_restarting_inside_one(spark):
         (T0, T0 + dt.timedelta(seconds=times[49]), 50),
         (T0 + dt.timedelta(seconds=times[50]), T0 + dt.timedelta(seconds=times[51]), 2),
     ]
+
+
+def test_sessions_are_dealt_to_more_tasks_as_payments_grow(spark, monkeypatch):
+    monkeypatch.setattr(trailing, "PAYMENTS_PER_TASK", 10)
+    # Each user pays every 50 seconds in two places, with a break after every fifth payment.
+    tx = spark.range(400).selectExpr(
+        "concat('u', id % 20) as user_id", "timestamp_seconds(1e9 + 50 * (id div 20) + 100 * (id div 100)) as event_time",
+        "concat('p', id div 20 % 2) as location", "double(id div 20 % 5) as amount")
+    out = trailing.burst_sessions(tx)
+    assert {tuple(r)[3:] for r in out.collect()} == {(5, 2, 5, 10.0)} and out.count() == 80
+    assert "hashpartitioning(user_id" in (plan := out._jdf.queryExecution().toString()) and ", 41), REPARTITION_BY_NUM" in plan
