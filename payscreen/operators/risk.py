@@ -37,12 +37,13 @@ def shared_key_risk(rows: DataFrame, alerts: DataFrame, node: str = "user_id", k
     start = (1 - stay) * F.col("alerts") / F.lit(float(total))
     state = nodes.select("n", "keys", "component", "alerts", start.alias("start"), start.alias("now"), F.lit(0.0).alias("before")).checkpoint()
     # Chebyshev's iteration: the walk is reversible, so its errors shrink by about 0.56 a round, not 0.85.
+    # Merge joins, since a broadcast would bring a table to Spark's driver several times a round.
     weight = 1.0
     for done in range(1, max_rounds + 1):
-        given = edges.join(state.select("n", (F.col("now") / F.col("keys")).alias("given")), "n")
+        given = edges.join(state.select("n", (F.col("now") / F.col("keys")).alias("given")).hint("merge"), "n")
         pooled = given.groupBy("k").agg(F.sum("given").alias("pool"))
-        moved = given.join(pooled, "k").groupBy("n").agg(F.sum((F.col("pool") - F.col("given")) / (F.col("members") - 1)).alias("moved"))
-        after = state.join(moved, "n").withColumn("next", F.col("start") + stay * F.col("moved")).checkpoint()
+        moved = given.join(pooled.hint("merge"), "k").groupBy("n").agg(F.sum((F.col("pool") - F.col("given")) / (F.col("members") - 1)).alias("moved"))
+        after = state.join(moved.hint("merge"), "n").withColumn("next", F.col("start") + stay * F.col("moved")).checkpoint()
         # Both per shared key, the measure in which a step only ever averages.
         worst = after.groupBy("component").agg(F.max(F.abs(F.col("next") - F.col("now")) / F.col("keys")).alias("error"), F.min(F.col("now") / F.col("keys")).alias("least"))
         if worst.where(F.col("error") > tolerance * (1 - stay) * F.col("least")).isEmpty():

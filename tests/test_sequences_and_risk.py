@@ -128,3 +128,20 @@ def test_risk_equals_the_dense_solution(spark):
     assert np.allclose([got[u].risk for u in users], want, rtol=0.005, atol=1e-12)
     assert {r.risk for r in shared_key_risk(table, raised.limit(0)).collect()} == {0.0}
     assert shared_key_risk(table.limit(0), raised).count() == 0
+
+
+def test_rounds_bring_no_table_to_the_driver(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("concat('u', id % 100) as user_id", "concat('t', id % 70) as transaction_id")
+    kind, plans = type(rows), []
+    store = kind.checkpoint
+
+    def checkpoint(self, *args):
+        stored = store(self, *args)
+        if "next" in self.columns:
+            plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", checkpoint)
+    risks = [r.risk for r in shared_key_risk(rows, rows.where("user_id < 'u3'").select("user_id")).collect()]
+    assert len(risks) == 100 and abs(sum(risks) - 1) < 0.01
+    assert plans and not any("BroadcastHashJoin" in plan for plan in plans)
