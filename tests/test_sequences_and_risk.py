@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -145,3 +146,18 @@ def test_rounds_bring_no_table_to_the_driver(spark, monkeypatch):
     risks = [r.risk for r in shared_key_risk(rows, rows.where("user_id < 'u3'").select("user_id")).collect()]
     assert len(risks) == 100 and abs(sum(risks) - 1) < 0.01
     assert plans and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_takeovers_of_many_users_are_found_in_few_groups(spark, scratch):
+    # Made-up payments of 200 users, several of them in each group of users.
+    draw, lookup = random.Random(11), spark.createDataFrame(list(PLACES.items()), "location string, country string")
+    rows = [(f"u{draw.randint(0, 199)}", draw.randint(0, 7000), draw.choice([1.0, 1.0, 50.0, 2000.0]), draw.choice([*PLACES, "Nowhere"])) for _ in range(1200)]
+    rows.sort(key=lambda r: r[1])
+    for number, batch in enumerate([rows[:600], rows[600:], [("z", 20000, 10.0, "Arlen")]]):
+        write_messages(f"{scratch}/in", number, [(number * 600 + i, r[1], payment(*r)) for i, r in enumerate(batch)])
+    raw = read_stream(spark, Topic("landed", f"{scratch}/in"), max_per_trigger=1)
+    found = takeovers.takeover_sequences(screening.decoded_with_watermark(raw), lookup)
+    assert re.search(r"FlatMapGroupsInPandasWithState .*\[_group#", found._jdf.queryExecution().analyzed().toString())
+    sinks.archive_stream(found, f"{scratch}/out", f"{scratch}/checkpoint", trigger=ONCE).awaitTermination()
+    want = sorted(i for i, r in enumerate(rows) if completes(rows, r))
+    assert want and sorted(r.kafka_offset for r in spark.read.parquet(f"{scratch}/out").collect()) == want
