@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscreen.operators import rules
+from payscreen.streaming.users import pack, unpack, user_group
 
 
 def user_minute_counts(decoded: DataFrame, duration: str = rules.DEFAULT_FREQUENCY_WINDOW) -> DataFrame:
@@ -74,7 +75,7 @@ def burst_sessions(decoded: DataFrame, gap: str = "60 seconds", small_amount: fl
 
 
 _BURST_OUTPUT = "user_id string, transaction_id string, event_time timestamp, burst_count long"
-_BURST_STATE = "times array<long>"
+_BURST_STATE = "seen binary"
 
 
 def _burst_counter(window_micros: int, above: int):
@@ -85,26 +86,29 @@ def _burst_counter(window_micros: int, above: int):
         if state.hasTimedOut:
             state.remove()
             return
-        frames = [pdf for pdf in batches]
-        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        previous = np.array(state.get[0] if state.exists else [], dtype=np.int64)
-        if len(pdf) == 0:
-            return
-        times = pdf["_t"].to_numpy(dtype=np.int64)
-        everything = np.sort(np.concatenate([previous, times]))
+        new = pd.concat(list(batches), ignore_index=True)
+        held = [unpack(state.get[0])] if state.exists else []
+        seen = pd.concat([*held, new[["user_id", "_t"]]], ignore_index=True)
+        times, first = seen["_t"].to_numpy(dtype=np.int64), len(seen) - len(new)
+        # Each user's moments in order, one user after the other, on one scale.
+        begins = times[first:] - window_micros
+        moments = np.unique(np.concatenate([times, begins]))
+        offsets = pd.factorize(seen["user_id"])[0].astype(np.int64) * len(moments)
+        places = offsets + np.searchsorted(moments, times)
+        everything = np.sort(places)
         # Rows in (t - window, t]: those at or before t minus those at or before t - window.
-        upto = np.searchsorted(everything, times, side="right")
-        before = np.searchsorted(everything, times - window_micros, side="right")
+        upto = np.searchsorted(everything, places[first:], side="right")
+        before = np.searchsorted(everything, offsets[first:] + np.searchsorted(moments, begins), side="right")
         counts = upto - before
         hit = counts > above
         # Rows up to the watermark may still arrive, whatever the latest time seen.
-        latest, watermark = int(everything[-1]), state.getCurrentWatermarkMs()
-        state.update((everything[everything > watermark * 1000 - window_micros].tolist(),))
-        # Evict once the watermark passes the user's last window; a timeout
+        latest, watermark = int(times.max()), state.getCurrentWatermarkMs()
+        state.update((pack(seen[times > watermark * 1000 - window_micros]),))
+        # Evict once the watermark passes the group's last window; a timeout
         # may not lie behind the current watermark.
         state.setTimeoutTimestamp(max(latest // 1000 + window_micros // 1000, watermark + 1))
         if hit.any():
-            out = pdf.loc[hit, ["user_id", "transaction_id", "event_time"]].copy()
+            out = new.loc[hit, ["user_id", "transaction_id", "event_time"]].copy()
             out["burst_count"] = counts[hit]
             yield out
 
@@ -125,6 +129,6 @@ def trailing_minute_bursts(decoded: DataFrame, window_micros: int = 60_000_000,
     rows = decoded.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "user_id", "transaction_id", "event_time", F.unix_micros("event_time").alias("_t")
     )
-    return rows.groupBy("user_id").applyInPandasWithState(
+    return rows.withColumn("_group", user_group(F.col("user_id"))).groupBy("_group").applyInPandasWithState(
         _burst_counter(window_micros, above), _BURST_OUTPUT, _BURST_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

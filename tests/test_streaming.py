@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -253,3 +255,24 @@ def test_live_trailing_bursts(spark, scratch):
     # (40, 100], so it holds 59.5 and 100 only; 101 s adds itself (three);
     # 102 s and 103 s reach four and five.
     assert got == [(at(59.5), 4), (at(102), 4), (at(103), 5)]
+
+
+def test_live_trailing_bursts_of_many_users(spark, scratch):
+    # Made-up payments of 300 users, several of them in each group of users.
+    draw = random.Random(7)
+    batches = [[(f"u{draw.randint(0, 299)}", draw.randint(b * 50, b * 50 + 90)) for _ in range(900)] for b in range(2)]
+    topic = TopicFolder(f"{scratch}/topic")
+    for b in batches:
+        topic.add([_a(s, user) for user, s in b])
+    bursts = windows.trailing_minute_bursts(screening.decoded_with_watermark(read_stream(spark, Topic("landed", topic.folder), max_per_trigger=1)))
+    plan = bursts._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"FlatMapGroupsInPandasWithState .*\[_group#", plan)
+    sinks.archive_stream(bursts, f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE).awaitTermination()
+    want, seen = [], []
+    for b in batches:
+        seen += b
+        counts = [(user, s, sum(u == user and s - 60 < t <= s for u, t in seen)) for user, s in b]
+        want += [c for c in counts if c[2] > 3]
+    start = T0.replace(tzinfo=None)
+    got = [(r.user_id, (r.event_time - start).total_seconds(), r.burst_count) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert want and sorted(got) == sorted(want)
